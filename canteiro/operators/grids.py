@@ -1,10 +1,10 @@
 """Flattening print-style report grids.
 
-A grid row is ``(source_file, sheet, row_no, cells)``. Marker rows (a label in cell 0)
-give context to the rows after them. Context is carried forward with a running
-``last(..., ignorenulls)`` over the rows of one file and sheet in ``row_no`` order, so each
-window partition is one sheet; a spreadsheet sheet holds at most 1,048,576 rows, which
-bounds every task.
+A grid row is ``(source_file, sheet, row_no, cells)`` with ``row_no`` counted per file.
+Marker rows (a label in cell 0) give context to the rows after them. Context is carried
+forward with a running ``last(..., ignorenulls)`` over the rows of one file in ``row_no``
+order, so each window partition is one report file; a spreadsheet report holds at most
+1,048,576 rows per sheet, which bounds every task. Context never leaks between files.
 """
 
 from __future__ import annotations
@@ -12,15 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-SHEET = ("source_file", "sheet")
+FILE = ("source_file",)
 
 
 def sheet_window(inclusive: bool = True):
-    """Running frame over the rows of one sheet, up to this row (or the row before)."""
+    """Running frame over the rows of one file, up to this row (or the row before)."""
     end = Window.currentRow if inclusive else -1
-    return (
-        Window.partitionBy(*SHEET).orderBy("row_no").rowsBetween(Window.unboundedPreceding, end)
-    )
+    return Window.partitionBy(*FILE).orderBy("row_no").rowsBetween(Window.unboundedPreceding, end)
 
 
 def cell(i: int) -> Column:
@@ -34,7 +32,7 @@ def cell_text(i: int) -> Column:
 
 
 def carry(marker: Column, value: Column) -> Column:
-    """The value of the latest marker row at or before this row, in the same sheet.
+    """The value of the latest marker row at or before this row, in the same file.
 
     The value is wrapped in a struct so that a marker whose value is null resets the
     context instead of being skipped.
@@ -44,7 +42,7 @@ def carry(marker: Column, value: Column) -> Column:
 
 
 def running_count(marker: Column) -> Column:
-    """Number of marker rows at or before this row in the sheet: a block id."""
+    """Number of marker rows at or before this row in the file: a block id."""
     return F.sum(F.when(marker, 1).otherwise(0)).over(sheet_window())
 
 
@@ -58,3 +56,27 @@ def is_date_cell(c: Column) -> Column:
     return F.coalesce(
         c.rlike(DATE_CELL) & F.try_to_date(c, "dd/MM/yyyy").isNotNull(), F.lit(False)
     )
+
+
+def first_nonempty(lo: int, hi: int) -> Column:
+    """First non-blank cell among positions lo..hi (0-based, inclusive), trimmed; else null."""
+    picks = [cell_text(i) for i in range(lo, hi + 1)]
+    return F.coalesce(*picks)
+
+
+def value_after_label(label: str, left_span: int = 4, right_end: int = 12) -> Column:
+    """Value paired with ``label`` in a side-by-side label/value header row.
+
+    A label in cell 0 takes the first non-blank cell among the next ``left_span`` cells;
+    a label further right takes the first non-blank cell after it, up to ``right_end``.
+    Null when the row does not carry the label.
+    """
+    cells = F.col("cells")
+    pos = F.array_position(F.transform(cells, lambda x: F.regexp_replace(x, r"(?U)^\s+|\s+$", "")), label)
+    def after(start: Column, length: Column) -> Column:
+        window = F.slice(cells, start, length)
+        nonblank = F.filter(window, lambda x: F.coalesce(F.regexp_replace(x, r"(?U)^\s+|\s+$", ""), F.lit("")) != "")
+        return F.regexp_replace(F.try_element_at(nonblank, F.lit(1)), r"(?U)^\s+|\s+$", "")
+    left = after(F.lit(2), F.lit(left_span))
+    right = after(pos + 1, F.greatest(F.lit(right_end + 1) - pos, F.lit(0)))
+    return F.when(pos == 1, left).when(pos > 1, right)
