@@ -52,30 +52,37 @@ def dense_ids(
     id_col: str,
     bucket: Sequence[Column] | None = None,
     start: int = 1,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Number rows ``start``.. in ``order`` without a single-task global sort.
 
     ``bucket`` are expressions whose ascending order agrees with ``order`` (coarser
     prefixes of it). Each bucket is numbered within its own window partition; offsets
-    come from per-bucket counts, a table with one row per bucket. With no bucket the
-    whole input is one window partition, which suits only small inputs such as code
-    lists.
+    come from per-bucket counts, a table with one row per bucket. Numbering restarts for
+    each value of the ``within`` columns. With no bucket each ``within`` group (or the
+    whole input) is one window partition, which suits only small inputs such as code
+    lists. Order columns sort ascending with nulls first.
     """
+    sort = [F.col(c).asc_nulls_first() for c in order]
     if not bucket:
-        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        w = Window.partitionBy(*within).orderBy(*sort) if within else Window.orderBy(*sort)
         return df.withColumn(id_col, (F.row_number().over(w) + (start - 1)).cast("bigint"))
     names = [f"_b{i}" for i in range(len(bucket))]
     keyed = df.withColumns({n: b for n, b in zip(names, bucket)})
-    counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    groups = [*within, *names]
+    counts = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    bucket_sort = [F.col(n).asc_nulls_first() for n in names]
+    running = (
+        (Window.partitionBy(*within) if within else Window)
+        .orderBy(*bucket_sort)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     offsets = counts.withColumn("_off", F.sum("_n").over(running) - F.col("_n")).drop("_n")
-    cond = [keyed[n].eqNullSafe(offsets[n]) for n in names]
-    joined = keyed.join(offsets, cond, "inner").drop(*[offsets[n] for n in names])
-    within = Window.partitionBy(*names).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    cond = [keyed[g].eqNullSafe(offsets[g]) for g in groups]
+    joined = keyed.join(offsets, cond, "inner").drop(*[offsets[g] for g in groups])
+    inner = Window.partitionBy(*groups).orderBy(*sort)
     return joined.withColumn(
-        id_col, (F.row_number().over(within) + F.col("_off") + (start - 1)).cast("bigint")
+        id_col, (F.row_number().over(inner) + F.col("_off") + (start - 1)).cast("bigint")
     ).drop("_off", *names)
 
 
