@@ -232,8 +232,19 @@ def with_supplier_exposure(fact: DataFrame) -> DataFrame:
     return fact.join(totals.withColumnRenamed("cod_credor", "_cc"), fact.cod_credor.eqNullSafe(F.col("_cc")), "left").drop("_cc")
 
 
+# Raw columns the typed instalment frame is derived from (the long free-text
+# observation is left out, so it never travels through the dedupe shuffle).
+INSTALMENT_SOURCE_COLUMNS = [
+    "source_file", "row_no", *INSTALMENT_KEY, "parcela", "empresa", "credor", "cnpj_cpf", "tipo_credor",
+    "nn_documento", "status_da_parcela", *DATE_COLUMNS, *MONEY_COLUMNS, "dias_de_atraso", "tipo_de_baixa",
+    "origem", "forma_de_pagamento", "parcela_autorizada", "cod_obra",
+    "informacoes_bancarias_do_credor", "pix_do_credor",
+]
+
+
 def clean_instalments(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Deduplicated, filtered, typed, flagged and banded instalments."""
+    raw = raw.select(*[c for c in INSTALMENT_SOURCE_COLUMNS if c in raw.columns])
     df = drop_excluded_documents(dedupe_instalments(raw))
     return with_bands(with_flags(typed(df), as_of))
 
@@ -297,9 +308,8 @@ def payables_mart(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_d
 
 def dedupe_payables(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per instalment key, the first in source order, with its position and status."""
-    return dedupe_instalments(read_payables(spark, base_dir)).select(
-        *INSTALMENT_KEY, "source_file", "row_no", "status_da_parcela"
-    )
+    raw = read_payables(spark, base_dir).select(*INSTALMENT_KEY, "source_file", "row_no", "status_da_parcela")
+    return dedupe_instalments(raw).select(*INSTALMENT_KEY, "source_file", "row_no", "status_da_parcela")
 
 
 def clean_payable_money(spark: SparkSession, base_dir: str) -> DataFrame:
