@@ -52,7 +52,7 @@ def test_number_similarity_and_scores(spark):
         [
             ("p", 1, "11.111.111/0001-11", "123456", "01/03/2025", "100,00", "Ativa"),
             ("p", 2, "11111111000111", "1234", "01/03/2025", "100,00", "Ativa"),
-            ("p", 3, "11111111000111", "123457", "01/03/2025", "100,00", "Ativa"),
+            ("p", 3, "11111111000111", "223456", "01/03/2025", "100,00", "Ativa"),
             ("p", 4, "11111111000111", "555555", "01/03/2025", "999,00", "Ativa"),
             ("p", 5, "11111111000111", "555555", "01/03/2025", "999,00", "Ativa"),
         ],
@@ -69,7 +69,7 @@ def test_number_similarity_and_scores(spark):
     portal = portal_side(portal_raw)
     assert portal.count() == 4  # the repeated row 5 is dropped
     scores = {(r.portal_row_no, r.titulo): r.score for r in score_pairs(portal, ledger).collect()}
-    # 123456 vs 12345 similar; 1234 vs 12345 not (shorter has 4 digits); 123457 vs 12345 not.
+    # 123456 vs 12345 similar; 1234 vs 12345 not (shorter has 4 digits); 223456 vs 12345 not.
     assert scores[(1, 1)] == 100 and scores[(1, 2)] == 90
     assert (2, 1) not in scores and (3, 1) not in scores
     assert scores[(4, 3)] == 80
