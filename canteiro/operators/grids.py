@@ -9,9 +9,13 @@ order, so each window partition is one report file; a spreadsheet report holds a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canteiro.functions.names import normalize_header_col
+
 FILE = ("source_file",)
 
 
@@ -80,3 +84,26 @@ def value_after_label(label: str, left_span: int = 4, right_end: int = 12) -> Co
     left = after(F.lit(2), F.lit(left_span))
     right = after(pos + 1, F.greatest(F.lit(right_end + 1) - pos, F.lit(0)))
     return F.when(pos == 1, left).when(pos > 1, right)
+
+
+def header_table(grid: DataFrame, header_row: int, columns: Sequence[str]) -> DataFrame:
+    """Rows below each file's header row, with ``columns`` picked by header name.
+
+    The header is row ``header_row`` (0-based) of each file; its cells are normalised with
+    ``normalize_header_col`` so that ``CNPJ/CPF`` is found as ``cnpj/cpf``. Each wanted
+    column takes the cell under its name in that file's own header, so files whose columns
+    come in another order still line up; a column a file lacks is null. Keeps
+    ``source_file`` and ``row_no``. The header side has one row per file and is joined on
+    the file name.
+    """
+    headers = grid.where(F.col("row_no") == header_row).select(
+        F.col("source_file").alias("_file"), F.transform("cells", normalize_header_col).alias("_header")
+    )
+    body = grid.where(F.col("row_no") > header_row)
+    joined = body.join(headers, body.source_file == headers._file, "inner")
+
+    def pick(name: str) -> Column:
+        pos = F.array_position("_header", name)
+        return F.when(pos > 0, F.nullif(F.regexp_replace(F.get(F.col("cells"), (pos - 1).cast("int")), r"(?U)^\s+|\s+$", ""), F.lit(""))).alias(name)
+
+    return joined.select("source_file", "row_no", *[pick(c) for c in columns])

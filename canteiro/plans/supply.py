@@ -17,7 +17,7 @@ from canteiro.functions.dates import br_date, days_between
 from canteiro.functions.numbers import br_decimal, to_long
 from canteiro.functions.text import clean_text
 from canteiro.operators.dimensions import build_dimension, extend_dimension
-from canteiro.operators.ordering import first_per_row_content
+from canteiro.operators.ordering import dense_ids, first_per_row_content
 from canteiro.operators.quality import key_coverage, orphan_keys
 from canteiro.sources.sinks import replace_day
 from canteiro.sources.tables import read_table
@@ -96,6 +96,28 @@ def group_dimension_from(purchases: DataFrame) -> DataFrame:
     )
 
 
+# Analyst columns of the material-group table, in the order their rows are numbered.
+ANALYST_COLUMNS = ["Analista obras privadas", "Analista Públicas", "Analista Filial Sul"]
+
+
+def unpivot_analysts(groups: DataFrame, columns=ANALYST_COLUMNS) -> DataFrame:
+    """Group x analyst-type rows: ``id_lead_time, id_grupo, cod_grupo_de_insumo,
+    tipo_analista, analista``.
+
+    Null analysts are kept, so every group has one row per analyst column. Ids number the
+    rows column by column: all groups of the first column in ``id_grupo`` order, then the
+    second column, and so on. Each column is numbered by its own task and shifted by the
+    row counts of the earlier columns.
+    """
+    long = groups.unpivot(
+        ["id_grupo", "cod_grupo_de_insumo"], [F.col(f"`{c}`").alias(c) for c in columns], "tipo_analista", "analista"
+    )
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("tipo_analista"))
+    long = long.withColumn("_t", order)
+    numbered = dense_ids(long, ["_t", "id_grupo"], "id_lead_time", bucket=[F.col("_t")])
+    return numbered.select("id_lead_time", "id_grupo", "cod_grupo_de_insumo", "tipo_analista", "analista")
+
+
 def name_dimension_from(purchases: DataFrame, col: str, id_col: str) -> DataFrame:
     df = purchases.select("source_file", "row_no", clean_text(col).alias(col)).where(F.col(col).isNotNull())
     return build_dimension(df, [col], id_col)
