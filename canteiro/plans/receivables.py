@@ -431,3 +431,86 @@ def last_complete_period(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     both = receipts_kind.join(open_kind, ["cod_centro_custo", "mes"], "inner")
     return both.groupBy("cod_centro_custo").agg(F.max("mes").alias("mes"))
+
+
+# ------------------------------------------------------------------ contracted sales
+
+
+def portfolio_with_sales_from(port: DataFrame, sales: DataFrame) -> DataFrame:
+    """Open portfolio (per customer and bill) joined with contracted sale values by bill.
+
+    ``sales`` has ``titulo, vgv_vendido, cliente``; a bill listed twice keeps its largest
+    value. The join is a full outer join on the bill, so bills sold but without open
+    balance and open bills without a sale value both stay. The portfolio's customer name
+    wins over the sales list's.
+    """
+    s = (
+        sales.where(F.col("titulo").isNotNull())
+        .groupBy("titulo")
+        .agg(F.max("vgv_vendido").alias("vgv_vendido"), F.min(upper_clean("cliente")).alias("_cliente_vgv"))
+    )
+    joined = port.join(s, "titulo", "full")
+    return joined.select(
+        "titulo",
+        F.coalesce(F.col("cliente"), F.col("_cliente_vgv")).alias("cliente"),
+        "inadimplente",
+        "a_vencer",
+        "carteira_total",
+        "total",
+        F.col("vgv_vendido").cast("decimal(18,2)").alias("vgv_vendido"),
+    )
+
+
+def contract_tracking_from(daily: DataFrame, port_sales: DataFrame) -> DataFrame:
+    """Per centre, customer and bill: received to date against the contracted sale value.
+
+    ``valor_liquido_total`` is everything received; ``valor_liquido_repasse`` its rounded
+    share; ``contrato_total`` adds the open portfolio; ``check`` is that minus the sale
+    value; ``total_por_cliente`` is the rounded share of the sale value and
+    ``valor_a_repassar`` what is still to pass on. Bills without a sale value (cancelled
+    sales) are dropped. The portfolio side is reduced to one row per bill before the join.
+    """
+    received = daily.groupBy("cod_centro_custo", "cliente", "titulo").agg(
+        F.sum("liquido").cast("decimal(18,2)").alias("valor_liquido_total"),
+        F.max("pct_repasse").alias("pct_repasse"),
+    )
+    by_bill = (
+        port_sales.where(F.col("titulo").isNotNull())
+        .groupBy("titulo")
+        .agg(
+            F.min_by(
+                F.struct("inadimplente", "a_vencer", "carteira_total", "vgv_vendido"),
+                F.coalesce(F.col("cliente"), F.lit("")),
+            ).alias("_cr")
+        )
+        .select("titulo", "_cr.*")
+    )
+    t = received.join(by_bill, "titulo", "left").where(F.col("vgv_vendido").isNotNull())
+    pct = F.col("pct_repasse")
+    share = F.bround(F.col("valor_liquido_total") * pct, 2).cast("decimal(18,2)")
+    contract = (F.col("valor_liquido_total") + F.coalesce(F.col("carteira_total"), F.lit(0))).cast("decimal(18,2)")
+    per_client = F.bround(F.col("vgv_vendido") * pct, 2).cast("decimal(18,2)")
+    return t.select(
+        "cod_centro_custo",
+        "cliente",
+        "titulo",
+        "valor_liquido_total",
+        "pct_repasse",
+        share.alias("valor_liquido_repasse"),
+        "inadimplente",
+        "a_vencer",
+        "carteira_total",
+        "vgv_vendido",
+        contract.alias("contrato_total"),
+        (contract - F.col("vgv_vendido")).cast("decimal(18,2)").alias("check"),
+        per_client.alias("total_por_cliente"),
+        (per_client - share).cast("decimal(18,2)").alias("valor_a_repassar"),
+    )
+
+
+def portfolio_of(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return portfolio(open_items(read_grid(spark, base_dir, OPEN_ITEMS)), as_of)
+
+
+def daily_share_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_share(receipts_of(spark, base_dir))
