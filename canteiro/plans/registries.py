@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canteiro.functions.numbers import mixed_decimal
+from canteiro.functions.numbers import br_decimal, mixed_decimal
 from canteiro.operators.grids import cell_text, header_table
 from canteiro.operators.ordering import first_per_key
 from canteiro.sources.tables import read_grid
@@ -108,7 +108,8 @@ def supplier_ratings(grid: DataFrame) -> DataFrame:
     numero_de_avaliacoes, avaliacao_no_periodo, periodo_avaliacao``.
 
     The period is the first day of the ``_MM_YYYY`` month in the file name. Rows without a
-    rating count (totals, spacers) are dropped. Counts and ratings read either number style.
+    rating count (totals, spacers) are dropped. Counts are whole numbers whose dots group
+    thousands; ratings read either number style.
     """
     rows = header_table(grid, RATING_HEADER_ROW, RATING_COLUMNS).where(F.col("numero_de_avaliacoes").isNotNull())
     mm = F.regexp_extract("source_file", r"_(\d{2})_(\d{4})", 1)
@@ -119,7 +120,7 @@ def supplier_ratings(grid: DataFrame) -> DataFrame:
         F.trim("fornecedor").alias("fornecedor"),
         name.alias("fornecedor_nome"),
         code.try_cast("bigint").alias("fornecedor_cod"),
-        mixed_decimal("numero_de_avaliacoes", 18, 0, default=None).cast("bigint").alias("numero_de_avaliacoes"),
+        br_decimal("numero_de_avaliacoes", 18, 0).cast("bigint").alias("numero_de_avaliacoes"),
         mixed_decimal("avaliacao_no_periodo", 10, 2, default=None).alias("avaliacao_no_periodo"),
         period.alias("periodo_avaliacao"),
     )
