@@ -64,3 +64,8 @@ def truthy(c: Column | str, marks: list[str] | None = None) -> Column:
 def digits_only(c: Column | str) -> Column:
     """Keep only the digits; an empty result is null."""
     return F.nullif(F.regexp_replace(_col(c), r"[^0-9]", ""), F.lit(""))
+
+
+def name_key(c: Column | str) -> Column:
+    """Person name for matching: a trailing '(123)' code removed, trimmed, upper-cased."""
+    return upper_clean(F.regexp_replace(_col(c), r"(?U)\s*\(\d+\)\s*$", ""))

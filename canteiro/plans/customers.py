@@ -17,17 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canteiro.functions.text import clean_text, upper_clean
-from canteiro.plans.receivables import DEFAULT_AS_OF, closed_month
+from canteiro.functions.text import clean_text, name_key, upper_clean
+from canteiro.plans.receivables import DEFAULT_AS_OF, closed_month, mark_new_customers
 
 KEY_CHARS = 15
 DONE = "concluido"
 
 
-def customer_key(c: Column | str) -> Column:
-    """Customer name for matching: a trailing '(123)' code removed, trimmed, upper-cased."""
-    c = F.col(c) if isinstance(c, str) else c
-    return upper_clean(F.regexp_replace(c, r"(?U)\s*\(\d+\)\s*$", ""))
+customer_key = name_key
 
 
 def development_centres(registry: DataFrame, centres: DataFrame, key_chars: int = KEY_CHARS) -> DataFrame:
@@ -67,16 +64,7 @@ def new_customers(registry: DataFrame, centres: DataFrame, as_of=DEFAULT_AS_OF)
 def flag_new_customers_from(receipt_rows: DataFrame, registry: DataFrame, centres: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Receipt rows with ``novo_cliente`` 'S' for customers registered in the closed month
     in the centre's development, else 'N'."""
-    fresh = new_customers(registry, centres, as_of).withColumn("_new", F.lit(True))
-    keyed = receipt_rows.withColumn("_cliente", customer_key("cliente"))
-    out = keyed.join(
-        fresh.withColumnRenamed("cod_centro_custo", "_cc").withColumnRenamed("cliente", "_c"),
-        (keyed.cod_centro_custo == F.col("_cc")) & (keyed._cliente == F.col("_c")),
-        "left",
-    )
-    return out.withColumn("novo_cliente", F.when(F.col("_new"), F.lit("S")).otherwise(F.lit("N"))).drop(
-        "_cc", "_c", "_new", "_cliente"
-    )
+    return mark_new_customers(receipt_rows, new_customers(registry, centres, as_of))
 
 
 def borrower_tax_id(c: Column | str) -> Column:

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.functions.dates import month_label
 from canteiro.functions.numbers import br_decimal, mixed_decimal
-from canteiro.functions.text import fold, upper_clean
+from canteiro.functions.text import fold, name_key, upper_clean
 from canteiro.operators.grids import cell, cell_text, STAMP_CELL
 from canteiro.operators.ordering import dense_ids
 from canteiro.sources.tables import read_grid, read_table
@@ -187,20 +187,52 @@ def daily_share(receipt_rows: DataFrame) -> DataFrame:
     )
 
 
+def mark_new_customers(rows: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Adds ``novo_cliente``: 'S' where (centre, customer) is in ``fresh``, else 'N'.
+
+    ``fresh`` has ``cod_centro_custo, cliente`` with names already keyed by ``name_key``;
+    the rows' names are keyed the same way. ``fresh`` is one row per new customer.
+    """
+    f = fresh.select(F.col("cod_centro_custo").alias("_cc"), F.col("cliente").alias("_c")).distinct().withColumn(
+        "_new", F.lit(True)
+    )
+    keyed = rows.withColumn("_k", name_key("cliente"))
+    out = keyed.join(f, (keyed.cod_centro_custo == F.col("_cc")) & (keyed._k == F.col("_c")), "left")
+    return out.withColumn("novo_cliente", F.when(F.col("_new"), F.lit("S")).otherwise(F.lit("N"))).drop(
+        "_cc", "_c", "_new", "_k"
+    )
+
+
+def _customer_keys(df: DataFrame) -> list[str]:
+    return ["cod_centro_custo", "cliente", *(["novo_cliente"] if "novo_cliente" in df.columns else [])]
+
+
 def statement(daily: DataFrame) -> DataFrame:
-    """Per centre, customer and bill: daily amounts and rounded daily shares summed."""
-    return daily.groupBy("cod_centro_custo", "cliente", "titulo").agg(
+    """Per centre, customer (and new-customer flag, when present) and bill: daily amounts
+    and rounded daily shares summed."""
+    return daily.groupBy(*_customer_keys(daily), "titulo").agg(
         F.sum("liquido").cast("decimal(18,2)").alias("liquido"),
         F.sum("repasse").cast("decimal(18,2)").alias("repasse"),
         F.max("pct_repasse").alias("pct_repasse"),
     )
 
 
-def month_close_from(daily: DataFrame, as_of) -> DataFrame:
+def in_close(df: DataFrame, as_of) -> Column:
+    """Rows that belong to the closing of the month before ``as_of``: that month's rows,
+    and every row of a new customer when the frame carries ``novo_cliente``."""
     first, last = closed_month(as_of)
+    cond = F.col("dt_baixa").between(F.lit(first), F.lit(last))
+    if "novo_cliente" in df.columns:
+        cond = cond | (F.col("novo_cliente") == "S")
+    return cond
+
+
+def month_close_from(daily: DataFrame, as_of) -> DataFrame:
+    """Closed-month statement per centre and customer; new customers (flagged with
+    ``novo_cliente``) contribute their whole history."""
     return (
-        daily.where(F.col("dt_baixa").between(F.lit(first), F.lit(last)))
-        .groupBy("cod_centro_custo", "cliente")
+        daily.where(in_close(daily, as_of))
+        .groupBy(*_customer_keys(daily))
         .agg(
             F.sum("liquido").cast("decimal(18,2)").alias("liquido"),
             F.sum("repasse").cast("decimal(18,2)").alias("repasse"),
@@ -247,22 +279,36 @@ def monthly_pivot(daily: DataFrame, months: list[str]) -> DataFrame:
     return daily.groupBy("cod_centro_custo", "cliente", "titulo").agg(*aggs)
 
 
-def partner_share_tables(receipt_rows: DataFrame, centres: DataFrame, as_of) -> dict[str, DataFrame]:
-    """Detail, summary, closing and tracking statements plus the consolidated table."""
+def partner_share_tables(
+    receipt_rows: DataFrame,
+    centres: DataFrame,
+    as_of,
+    fresh: DataFrame | None = None,
+    port_sales: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Detail, summary, closing and tracking statements plus the consolidated table.
+
+    With ``fresh`` (new customers per centre, see ``customers.new_customers``) the
+    statements carry ``novo_cliente`` and new customers close with their whole history.
+    With ``port_sales`` (``portfolio_with_sales_from``) the contract tracking table is added.
+    """
+    rows = receipt_rows if fresh is None else mark_new_customers(receipt_rows, fresh)
     daily = daily_share(receipt_rows)
+    if fresh is not None:
+        daily = mark_new_customers(daily, fresh)
     stmt = statement(daily)
     close = month_close_from(daily, as_of)
-    first, last = closed_month(as_of)
-    detail = receipt_rows.where(
-        F.col("dt_baixa").between(F.lit(first), F.lit(last)) | (F.col("historico_completo") == "S")
-    )
-    return {
+    detail = rows.where(in_close(rows, as_of) | (F.col("historico_completo") == "S"))
+    tables = {
         "extrato_analitico": detail.drop("tipo_coluna", "historico_completo"),
         "extrato_resumo": subtotals(stmt),
         "fechamento_mes": close,
         "acompanhamento": monthly_pivot(daily, months_up_to(as_of, 12)),
-        "consolidado_geral_analitico": receipt_rows.drop("tipo_coluna", "historico_completo"),
+        "consolidado_geral_analitico": rows.drop("tipo_coluna", "historico_completo"),
     }
+    if port_sales is not None:
+        tables["acompanhamento_contrato"] = contract_tracking_from(daily, port_sales)
+    return tables
 
 
 def months_up_to(as_of, n: int) -> list[str]:
@@ -284,13 +330,29 @@ PARTNER_SHARE_COLUMNS = [
 
 
 def partner_share_mart(
-    spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    as_of=DEFAULT_AS_OF,
+    out_dir: str | None = None,
+    registry: DataFrame | None = None,
+    sales: DataFrame | None = None,
 ) -> DataFrame:
     """Per-receipt partner shares of all active centres. With ``out_dir``, writes every
-    statement partitioned by centre, plus the consolidated analytic table."""
+    statement partitioned by centre, plus the consolidated analytic table. A unit
+    ``registry`` adds the new-customer flag to the statements; ``sales`` (contracted value
+    per bill) adds the contract tracking table."""
     rows = receipts_of(spark, base_dir)
     if out_dir:
-        tables = partner_share_tables(rows, read_centres(spark, base_dir), as_of)
+        centres = read_centres(spark, base_dir)
+        fresh = None
+        if registry is not None:
+            from canteiro.plans.customers import new_customers
+
+            fresh = new_customers(registry, centres, as_of)
+        port_sales = None
+        if sales is not None:
+            port_sales = portfolio_with_sales_from(portfolio_of(spark, base_dir, as_of), sales)
+        tables = partner_share_tables(rows, centres, as_of, fresh, port_sales)
         for name, df in tables.items():
             df.write.mode("overwrite").partitionBy("cod_centro_custo").parquet(f"{out_dir}/{name}")
     return rows.select(*PARTNER_SHARE_COLUMNS)

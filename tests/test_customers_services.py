@@ -139,3 +139,24 @@ def test_services_tables_extend_shared_dimensions(spark):
     assert fact["12"].id_obra is None and fact["12"].id_departamento is None
     assert fact["10"].observacao == "linha duas"
     assert (fact["10"].duracao_dias, fact["10"].dias_cadastro_ate_alteracao) == (10, 4)
+
+
+def test_new_customers_close_with_whole_history(spark):
+    from canteiro.plans.receivables import mark_new_customers, month_close_from, statement
+
+    daily = spark.createDataFrame(
+        [
+            (501, dt.date(2025, 3, 2), "ANA (12)", 1, D("10.00"), D("3.00"), D("0.30")),
+            (501, dt.date(2025, 5, 2), "ANA (12)", 1, D("20.00"), D("6.00"), D("0.30")),
+            (501, dt.date(2025, 3, 2), "BIA", 2, D("5.00"), D("1.50"), D("0.30")),
+            (501, dt.date(2025, 5, 9), "BIA", 2, D("7.00"), D("2.10"), D("0.30")),
+        ],
+        "cod_centro_custo long, dt_baixa date, cliente string, titulo long, liquido decimal(18,2), repasse decimal(18,2), pct_repasse decimal(12,8)",
+    )
+    fresh = spark.createDataFrame([(501, "ANA")], "cod_centro_custo long, cliente string")
+    flagged = mark_new_customers(daily, fresh)
+    close = {(r.cliente, r.novo_cliente): (r.liquido, r.repasse) for r in month_close_from(flagged, dt.date(2025, 6, 16)).collect()}
+    assert close == {("ANA (12)", "S"): (D("30.00"), D("9.00")), ("BIA", "N"): (D("7.00"), D("2.10"))}
+    plain = {r.cliente: r.liquido for r in month_close_from(daily, dt.date(2025, 6, 16)).collect()}
+    assert plain == {"ANA (12)": D("20.00"), "BIA": D("7.00")}
+    assert {(r.cliente, r.novo_cliente) for r in statement(flagged).collect()} == {("ANA (12)", "S"), ("BIA", "N")}
