@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,3 +49,30 @@ MONTH_ABBREV_PT = ["jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set"
 def month_label(year: int, month: int) -> str:
     """'jan_25' style label for a year and month."""
     return f"{MONTH_ABBREV_PT[month - 1]}_{year % 100:02d}"
+
+
+def accounting_period(d: Column | str) -> dict[str, Column]:
+    """Columns of the accounting period before the month of ``d``: its first and last day
+    and its labels 'MM/yyyy', 'MM.yyyy' and 'jan/25'."""
+    first = F.trunc(F.add_months(_col(d), -1), "month")
+    abbrev = F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREV_PT]), F.month(first))
+    return {
+        "inicio_periodo": first,
+        "fim_periodo": F.last_day(first),
+        "periodo_barra": F.date_format(first, "MM/yyyy"),
+        "periodo_ponto": F.date_format(first, "MM.yyyy"),
+        "periodo_rotulo": F.concat(abbrev, F.lit("/"), F.date_format(first, "yy")),
+    }
+
+
+def period_spine(entities: DataFrame, start, end, grain: str = "month") -> DataFrame:
+    """Every entity row once per month (or year) from ``start`` to ``end`` inclusive, with
+    the period's first and last day. Periods are generated per row with ``sequence``, so
+    no join is needed and each entity's periods stay in its own task."""
+    step = F.expr("interval 1 month") if grain == "month" else F.expr("interval 1 year")
+    unit = "month" if grain == "month" else "year"
+    lo = F.trunc(F.lit(start).cast("date"), unit)
+    hi = F.trunc(F.lit(end).cast("date"), unit)
+    spine = entities.withColumn("inicio_periodo", F.explode(F.sequence(lo, hi, step)))
+    last = F.last_day(F.col("inicio_periodo")) if grain == "month" else F.date_sub(F.add_months(F.col("inicio_periodo"), 12), 1)
+    return spine.withColumn("fim_periodo", last)

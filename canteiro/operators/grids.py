@@ -107,3 +107,29 @@ def header_table(grid: DataFrame, header_row: int, columns: Sequence[str]) -> Da
         return F.when(pos > 0, F.nullif(F.regexp_replace(F.get(F.col("cells"), (pos - 1).cast("int")), r"(?U)^\s+|\s+$", ""), F.lit(""))).alias(name)
 
     return joined.select("source_file", "row_no", *[pick(c) for c in columns])
+
+
+def file_period(grid: DataFrame, rule: str, row: int = 6, col: int = 2, default: str = "000000") -> DataFrame:
+    """The report period of each file as 'yyyyMM' text (or 'yyyy'), one row per file.
+
+    Rules: ``file_year`` takes the first four digits of the file name; ``file_month`` the
+    ``_MM_YYYY`` part of the file name; ``cell`` the first dd/MM/yyyy date in cell ``col``
+    of row ``row``. A file where the rule finds nothing gets ``default``.
+    """
+    files = grid.select("source_file").distinct()
+    name = F.col("source_file")
+    if rule == "file_year":
+        found = F.regexp_extract(name, r"^(\d{4})", 1)
+        return files.select("source_file", F.coalesce(F.nullif(found, F.lit("")), F.lit(default)).alias("periodo"))
+    if rule == "file_month":
+        found = F.concat(F.regexp_extract(name, r"_(\d{2})_(\d{4})", 2), F.regexp_extract(name, r"_(\d{2})_(\d{4})", 1))
+        return files.select("source_file", F.coalesce(F.nullif(found, F.lit("")), F.lit(default)).alias("periodo"))
+    if rule == "cell":
+        pattern = r"(\d{2})/(\d{2})/(\d{4})"
+        stamp = grid.where(F.col("row_no") == row).select(
+            F.col("source_file").alias("_f"),
+            F.concat(F.regexp_extract(cell(col), pattern, 3), F.regexp_extract(cell(col), pattern, 2)).alias("_p"),
+        )
+        joined = files.join(stamp, files.source_file == stamp._f, "left")
+        return joined.select("source_file", F.coalesce(F.nullif(F.col("_p"), F.lit("")), F.lit(default)).alias("periodo"))
+    raise ValueError(f"unknown period rule {rule!r}")

@@ -204,3 +204,59 @@ def test_unpivot_analysts_numbers_column_by_column(spark):
         for g in sorted(data):
             brute.append((len(brute) + 1, g, data[g][0], c, data[g][t + 1]))
     assert got == brute
+
+
+def test_file_period_rules(spark):
+    from canteiro.operators.grids import file_period
+
+    g = grid(
+        spark,
+        {
+            "2024_curva_abc_x.xlsx": [["t"]] * 7,
+            "recebidas_501_05_2025.xlsx": [["t"]] * 6 + [["", "", "Período: 01/05/2025 a 31/05/2025"]],
+            "sem_data.xlsx": [["t"]],
+        },
+    )
+    got = {r.source_file: r.periodo for r in file_period(g, "file_year").collect()}
+    assert got == {"2024_curva_abc_x.xlsx": "2024", "recebidas_501_05_2025.xlsx": "000000", "sem_data.xlsx": "000000"}
+    got = {r.source_file: r.periodo for r in file_period(g, "file_month").collect()}
+    assert got["recebidas_501_05_2025.xlsx"] == "202505" and got["sem_data.xlsx"] == "000000"
+    got = {r.source_file: r.periodo for r in file_period(g, "cell").collect()}
+    assert got == {"2024_curva_abc_x.xlsx": "000000", "recebidas_501_05_2025.xlsx": "202505", "sem_data.xlsx": "000000"}
+
+
+def test_accounting_period_and_spine(spark):
+    from canteiro.functions.dates import accounting_period, period_spine
+
+    df = spark.createDataFrame([(dt.date(2025, 1, 15),), (dt.date(2024, 3, 1),)], "d date")
+    got = sorted(tuple(r) for r in df.select(*[c.alias(n) for n, c in accounting_period("d").items()]).collect())
+    assert got == [
+        (dt.date(2024, 2, 1), dt.date(2024, 2, 29), "02/2024", "02.2024", "fev/24"),
+        (dt.date(2024, 12, 1), dt.date(2024, 12, 31), "12/2024", "12.2024", "dez/24"),
+    ]
+    ents = spark.createDataFrame([(1,), (2,)], "cod long")
+    months = period_spine(ents, "2024-11-20", "2025-02-03").collect()
+    assert len(months) == 8 and {(r.inicio_periodo, r.fim_periodo) for r in months if r.cod == 1} == {
+        (dt.date(2024, 11, 1), dt.date(2024, 11, 30)),
+        (dt.date(2024, 12, 1), dt.date(2024, 12, 31)),
+        (dt.date(2025, 1, 1), dt.date(2025, 1, 31)),
+        (dt.date(2025, 2, 1), dt.date(2025, 2, 28)),
+    }
+    years = period_spine(ents, "2023-06-01", "2024-01-01", grain="year").where("cod = 1").collect()
+    assert sorted((r.inicio_periodo, r.fim_periodo) for r in years) == [
+        (dt.date(2023, 1, 1), dt.date(2023, 12, 31)),
+        (dt.date(2024, 1, 1), dt.date(2024, 12, 31)),
+    ]
+
+
+def test_enrich_users_by_code_and_mail_local_part(spark):
+    from canteiro.plans.access import enrich_users
+
+    users = spark.createDataFrame(
+        [("ana01", "ANA@X.COM", None, None, None), ("bia02", None, "gerente", "TI", "CLT"), ("caio", "caio@y", None, None, None)],
+        "codigo string, email string, cargo string, setor string, tipo_do_vinculo string",
+    )
+    roles = spark.createDataFrame([(" ANA01 ", "analista"), ("ana01", "analista"), ("zzz", "x")], "codigo string, cargo string")
+    census = spark.createDataFrame([("ana@other.org", "Obras", "PJ"), ("caio@z", " Financeiro ", None)], "email string, setor string, tipo_do_vinculo string")
+    got = sorted((r.codigo, r.cargo, r.setor, r.tipo_do_vinculo) for r in enrich_users(users, roles, census).collect())
+    assert got == [("ana01", "ANALISTA", "Obras", "PJ"), ("bia02", "GERENTE", "TI", "CLT"), ("caio", None, "Financeiro", None)]
