@@ -95,17 +95,25 @@ def typed(df: DataFrame) -> DataFrame:
 
 
 def with_flags(df: DataFrame, as_of=DEFAULT_AS_OF, raw_creditor: str = "cod_credor") -> DataFrame:
-    """Status, timing and quality flags on a typed frame; a predicate on null is false."""
+    """Status, timing and quality flags on a typed frame; a predicate on null is false.
+
+    Also adds ``vencimento_util``, the due date moved off a weekend to Monday, which the
+    weekend flags compare with ``as_of``.
+    """
     as_of = F.lit(as_of).cast("date")
     status = F.col("status_da_parcela")
     due = F.col("data_vencimento")
     paid = F.col("data_do_pagamento")
+    site = F.col("cod_obra") if "cod_obra" in df.columns else F.lit(None).cast("string")
 
     def flag(p):
         return F.coalesce(p, F.lit(False))
 
+    # A weekend due date is worked on the following Monday.
+    rolls_to_today = is_weekend(due) & flag(next_monday_if_weekend(due) == as_of)
     return df.withColumns(
         {
+            "vencimento_util": next_monday_if_weekend(due),
             "flag_vencida": flag(status == "VENCIDA"),
             "flag_a_vencer": flag(status == "A_VENCER"),
             "flag_paga": flag(status == "PAGA"),
@@ -118,6 +126,10 @@ def with_flags(df: DataFrame, as_of=DEFAULT_AS_OF, raw_creditor: str = "cod_cred
             "flag_venceu_ontem": flag(due == F.date_sub(as_of, 1)),
             "flag_venc_fds": is_weekend(due),
             "flag_sem_credor": F.col(raw_creditor).isNull(),
+            "flag_sem_obra": site.isNull(),
+            "flag_lancamento_retroativo": flag(paid < F.col("data_de_cadastro")),
+            "flag_venc_fds_paga_hoje": rolls_to_today & flag(status == "VENCIDA"),
+            "flag_operacao_hoje": flag(due == as_of) | (rolls_to_today & ~flag(status == "PAGA")),
         }
     )
 

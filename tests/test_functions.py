@@ -77,3 +77,31 @@ def test_delay_band_edges(spark):
 def test_idle_band_null_label(spark):
     got = one_col(spark, [None, 7, 8, 91], lambda c: assign_band(c, "faixa_inatividade"), "int")
     assert got == ["Nunca acessou", "Ativo (≤7d)", "Recente (8-30d)", "Inativo (>90d)"]
+
+
+def test_weekend_and_entry_flags(spark):
+    from canteiro.plans.payables import with_flags
+
+    d = dt.date
+    rows = [
+        (1, "VENCIDA", d(2025, 6, 14), None, d(2025, 6, 1), 7, "12"),
+        (2, "PAGA", d(2025, 6, 15), d(2025, 6, 13), d(2025, 6, 1), None, None),
+        (3, "PAGA", d(2025, 6, 16), d(2025, 6, 16), d(2025, 6, 1), 9, "3"),
+        (4, None, None, None, None, None, None),
+        (5, "A_VENCER", d(2025, 6, 30), d(2025, 6, 1), d(2025, 6, 5), 4, ""),
+        (6, "VENCIDA", d(2025, 6, 7), None, d(2025, 6, 1), 4, "8"),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "n int, status_da_parcela string, data_vencimento date, data_do_pagamento date, data_de_cadastro date, cod_credor long, cod_obra string",
+    ).withColumns({"tipo_de_baixa": F.lit(None).cast("string"), "parcela_autorizada": F.lit(None).cast("string"), "dias_de_atraso": F.lit(None).cast("long")})
+    cols = ["flag_venc_fds_paga_hoje", "flag_operacao_hoje", "flag_lancamento_retroativo", "flag_sem_obra"]
+    got = {r.n: tuple(r[c] for c in cols) for r in with_flags(df, d(2025, 6, 16)).collect()}
+    assert got == {
+        1: (True, True, False, False),
+        2: (False, False, False, True),
+        3: (False, True, False, False),
+        4: (False, False, False, True),
+        5: (False, False, True, False),
+        6: (False, False, False, False),
+    }
