@@ -261,10 +261,15 @@ def clean_instalments(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return with_bands(with_flags(typed(df), as_of))
 
 
-def payables_tables(raw: DataFrame, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Every table of the payables job: the fact and its dimensions."""
+def payables_tables(raw: DataFrame, as_of=DEFAULT_AS_OF, creditors: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every table of the payables job: the fact and its dimensions.
+
+    ``creditors`` is the creditor dimension to resolve ids against (built from ``raw``
+    when not given).
+    """
     fact = payment_details(clean_instalments(raw, as_of))
-    creditors = creditor_dimension_from(raw)
+    if creditors is None:
+        creditors = creditor_dimension_from(raw)
     fact = fact.join(
         creditors.select(F.col("cod_credor").alias("_cc"), "id_credor"), F.col("cod_credor") == F.col("_cc"), "left"
     ).drop("_cc")
@@ -307,15 +312,21 @@ PAYABLES_FACT_COLUMNS = [
 def payables_mart(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """The instalment fact. With ``out_dir``, writes the fact and all dimensions there and
     prints the orphan-key audit of the fact's creditor ids (never fails the run)."""
-    tables = payables_tables(read_payables(spark, base_dir), as_of)
-    if out_dir:
-        from canteiro.operators.quality import orphan_keys
-        from canteiro.sources.sinks import write_tables
-
-        write_tables(tables, out_dir)
-        audit = orphan_keys(tables["fato_consulta_parcela"], "id_credor", tables["dim_fornecedor_consulta_parcela"], "id_credor")
-        print("orphan id_credor:", audit.first())
-    return tables["fato_consulta_parcela"].select(*PAYABLES_FACT_COLUMNS)
+    raw = read_payables(spark, base_dir)
+    if not out_dir:
+        return payables_tables(raw, as_of)["fato_consulta_parcela"].select(*PAYABLES_FACT_COLUMNS)
+    from canteiro.operators.quality import orphan_keys
+    from canteiro.sources.sinks import write_tables
+
+    # The creditor dimension is written first and the fact resolves its ids against the
+    # stored copy, so the two tables agree and the dimension is computed once.
+    dims = write_tables({"dim_fornecedor_consulta_parcela": creditor_dimension_from(raw)}, out_dir)
+    tables = payables_tables(raw, as_of, dims["dim_fornecedor_consulta_parcela"])
+    del tables["dim_fornecedor_consulta_parcela"]
+    written = {**dims, **write_tables(tables, out_dir)}
+    audit = orphan_keys(written["fato_consulta_parcela"], "id_credor", written["dim_fornecedor_consulta_parcela"], "id_credor")
+    print("orphan id_credor:", audit.first())
+    return written["fato_consulta_parcela"].select(*PAYABLES_FACT_COLUMNS)
 
 
 def dedupe_payables(spark: SparkSession, base_dir: str) -> DataFrame:

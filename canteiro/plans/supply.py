@@ -194,7 +194,7 @@ def purchasing_mart(spark: SparkSession, base_dir: str, out_dir: str | None = No
     if out_dir:
         from canteiro.sources.sinks import write_tables
 
-        write_tables(tables, out_dir)
+        tables = write_tables(tables, out_dir)
         fact = tables["fato_solicitacao_item"]
         for fk, dim, pk in (
             ("cod_obra", "dim_obra", "cod_obra"),

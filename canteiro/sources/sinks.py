@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_tables(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet") -> list[str]:
-    """Overwrite each table under ``out_dir/<name>``; returns the written paths."""
-    paths = []
+def write_tables(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Overwrite each table under ``out_dir/<name>``, in the given order.
+
+    Returns each table read back from where it was written. Audits and later tables built
+    on those frames start from the stored files, so they neither recompute the plan (and
+    its shuffles) nor depend on a long lineage that a lost executor would have to replay.
+    """
+    spark = None
+    written = {}
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").format(fmt).save(path)
-        paths.append(path)
-    return paths
+        spark = spark or df.sparkSession
+        written[name] = spark.read.format(fmt).load(path)
+    return written
 
 
 def replace_day(history: DataFrame | None, batch: DataFrame, as_of, day_col: str = "data_carga") -> DataFrame:
