@@ -427,6 +427,31 @@ def supplier_exposure(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -
     return supplier_totals(clean_instalments(read_payables(spark, base_dir), as_of))
 
 
+def payables_operations_today(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The day's payment worklist: instalments due on ``as_of`` (paid or not), and those
+    due on the weekend just before it, rolled to that Monday, that are still unpaid.
+
+    One row per kept instalment (after dedupe and document exclusion), with its open
+    balance; ``flag_venc_fds_paga_hoje`` marks overdue weekend rolls.
+    """
+    fact = clean_instalments(read_payables(spark, base_dir), as_of)
+    return fact.where(F.col("flag_operacao_hoje")).select(
+        "source_file",
+        "row_no",
+        "cod_empresa",
+        "documento",
+        "titulo",
+        "parcela",
+        "cod_credor",
+        "credor",
+        "status_da_parcela",
+        "data_vencimento",
+        "vencimento_util",
+        "saldo_em_aberto",
+        "flag_venc_fds_paga_hoje",
+    )
+
+
 def profile_payables(spark: SparkSession, base_dir: str, low_max: float = 100000) -> DataFrame:
     """One-row data-quality profile of the raw extract."""
     df = read_payables(spark, base_dir)
