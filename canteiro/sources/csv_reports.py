@@ -3,15 +3,18 @@
 Extract pages do not always print their columns in the same order. Every file is read as
 raw positional cells, each file's header line is found (the first record of the file),
 and each row's cells are picked by the position of each column name in its own file's
-header. Alignment is one distributed pass: only the list of distinct column names (a few
-dozen) reaches the driver. No file at all is an error.
+header. Only the list of distinct column names (a few dozen) reaches the driver, and each
+file's name positions are looked up once per file. A cheap text read of the first lines
+sizes the CSV schema, since parsing cost grows with its width. No file at all is an error.
 """
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,47 +35,82 @@ def scan_csv_reports(
     Adds ``source_file`` (the file name) and ``row_no`` (0-based record index in the
     file; the header is record 0). Values stay text; empty fields are null.
     """
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    raw = (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", False)
+    def read(width: int) -> DataFrame:
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+        raw = (
+            spark.read.schema(schema)
+            .option("sep", sep)
+            .option("header", False)
+            .option("encoding", encoding)
+            .option("multiLine", True)
+            .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("recursiveFileLookup", recursive)
+            .csv(src)
+        )
+        return raw.select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_name").alias("source_file"),
+            F.monotonically_increasing_id().alias("_seq"),
+            *[F.col(f"_c{i}") for i in range(width)],
+        )
+
+    def cells(rows: DataFrame) -> Column:
+        return F.array(*[F.col(c) for c in rows.columns if c.startswith("_c")])
+
+    def per_file(rows: DataFrame) -> DataFrame:
+        # A multi-line CSV file is never split: one task reads it whole and in order, so its
+        # records carry consecutive ids from its first record, the header. The first id per
+        # file is a map-side combined aggregate of longs; only header records are joined.
+        firsts = rows.groupBy(F.col("_path").alias("_p")).agg(F.min("_seq").alias("_first"))
+        head = rows.join(firsts, (F.col("_path") == F.col("_p")) & (F.col("_seq") == F.col("_first")))
+        return head.select(
+            "_path",
+            "_first",
+            F.transform(cells(rows), lambda x: F.regexp_replace(F.regexp_replace(x, BOM, ""), r"(?U)^\s+|\s+$", "")).alias(
+                "_header"
+            ),
+        )
+
+    src = paths if isinstance(paths, str) else list(paths)
+    lines = (
+        spark.read.option("recursiveFileLookup", recursive)
         .option("encoding", encoding)
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("recursiveFileLookup", recursive)
-        .csv(paths if isinstance(paths, str) else list(paths))
+        .text(src)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_seq"), "value")
     )
-    if not raw.inputFiles():
+    if not lines.inputFiles():
         raise FileNotFoundError(f"no CSV files under {paths!r}")
-    cells = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
-    rows = raw.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("source_file"),
-        F.monotonically_increasing_id().alias("_seq"),
-        cells.alias("_cells"),
+    # Parsing cost grows with the schema width, so both CSV passes read only as many cells
+    # as the widest header line has separators (+1), found with a cheap text read of the
+    # first line of each file (the lowest id in the split that starts the file).
+    first_ids = lines.groupBy(F.col("_path").alias("_p")).agg(F.min("_seq").alias("_first"))
+    first_lines = lines.join(first_ids, (F.col("_path") == F.col("_p")) & (F.col("_seq") == F.col("_first")))
+    widest = first_lines.agg(F.max(F.size(F.split("value", re.escape(sep))))).first()[0] or 1
+    wide = read(min(int(widest), max_columns))
+    # Only the distinct column names and their furthest position reach the driver.
+    found = (
+        per_file(wide)
+        .select(F.posexplode("_header").alias("pos", "n"))
+        .where(F.col("n").isNotNull() & (F.col("n") != ""))
+        .groupBy("n")
+        .agg(F.max("pos").alias("pos"))
+        .collect()
     )
-    # Multi-line files are read whole by one task, so the read sequence follows record order.
-    per_file = Window.partitionBy("_path").orderBy("_seq")
-    rows = rows.withColumn("row_no", (F.row_number().over(per_file) - 1).cast("bigint"))
-    headers = rows.where(F.col("row_no") == 0).select(
-        "_path",
-        F.transform(
-            "_cells", lambda x: F.regexp_replace(F.regexp_replace(x, BOM, ""), r"(?U)^\s+|\s+$", "")
-        ).alias("_header"),
+    names = sorted(r.n for r in found)
+    width = max([r.pos + 1 for r in found], default=1)
+    # The data pass parses only as many cells as the widest header names.
+    rows = read(width)
+    # Each file's position of every name is looked up once per file, not once per row.
+    files = per_file(rows).select(
+        "_path", "_first", F.array(*[F.array_position("_header", n).cast("int") for n in names]).alias("_idx")
     )
-    names = [
-        r[0]
-        for r in headers.select(F.explode("_header").alias("n")).where(F.col("n").isNotNull() & (F.col("n") != ""))
-        .distinct()
-        .orderBy("n")
-        .collect()
-    ]
-    data = rows.where(F.col("row_no") > 0).join(headers, "_path")
-    picked = [
-        F.when(F.array_position("_header", n) > 0, F.get(F.col("_cells"), (F.array_position("_header", n) - 1).cast("int"))).alias(n)
-        for n in names
-    ]
+    data = rows.join(files, "_path").where(F.col("_seq") > F.col("_first")).withColumn("_cells", cells(rows))
+    data = data.withColumn("row_no", (F.col("_seq") - F.col("_first")).cast("bigint"))
+    picked = []
+    for k, n in enumerate(names):
+        pos = F.get(F.col("_idx"), k)
+        picked.append(F.when(pos > 0, F.get(F.col("_cells"), pos - 1)).alias(n))
     return data.select("source_file", "row_no", *picked)

@@ -82,3 +82,19 @@ def test_br_csv_export(spark, tmp_path):
             assert content[0] == "k;v"
             lines += content[1:]
     assert lines == ["1;1234,50"]
+
+
+def test_csv_scan_reads_quoted_multiline_cells_and_ignores_unnamed_extras(spark, tmp_path):
+    d = tmp_path / "pages"
+    d.mkdir()
+    (d / "p1.csv").write_text('﻿a;b\n1;"linha um\nlinha; dois"\n2;x;extra;mais\n', encoding="utf-8")
+    (d / "p2.csv").write_text("c;b;a\n;y;3\n", encoding="utf-8")
+    (d / "p3.csv").write_text("", encoding="utf-8")
+    df = scan_csv_reports(spark, str(d))
+    assert df.columns == ["source_file", "row_no", "a", "b", "c"]
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [
+        ("p1.csv", 1, "1", "linha um\nlinha; dois", None),
+        ("p1.csv", 2, "2", "x", None),
+        ("p2.csv", 1, "3", "y", None),
+    ]
