@@ -105,3 +105,10 @@ def test_weekend_and_entry_flags(spark):
         5: (False, False, True, False),
         6: (False, False, False, False),
     }
+
+
+def test_to_long_takes_only_whole_numbers(spark):
+    from canteiro.functions.numbers import to_long
+
+    df = spark.createDataFrame([(" 7 ",), ("-3",), ("12.5",), ("12.0",), ("x",), ("",), (None,)], "v string")
+    assert [r[0] for r in df.select(to_long("v")).collect()] == [7, -3, None, None, None, None, None]
