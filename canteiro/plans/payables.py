@@ -270,11 +270,14 @@ def payables_tables(raw: DataFrame, as_of=DEFAULT_AS_OF, creditors: DataFrame |
     fact = payment_details(clean_instalments(raw, as_of))
     if creditors is None:
         creditors = creditor_dimension_from(raw)
-    fact = fact.join(
-        creditors.select(F.col("cod_credor").alias("_cc"), "id_credor"), F.col("cod_credor") == F.col("_cc"), "left"
-    ).drop("_cc")
+    # Creditor ids and supplier totals are both one row per creditor: they are joined to
+    # each other first, so the fact is joined once (and AQE can broadcast the small side).
+    totals = supplier_totals(fact)
+    per_creditor = totals.join(
+        creditors.select(F.col("cod_credor").alias("_id_cc"), "id_credor"), F.col("cod_credor") == F.col("_id_cc"), "left"
+    ).select(F.col("cod_credor").alias("_cc"), "id_credor", "saldo_fornecedor", "faixa_saldo_fornecedor")
+    fact = fact.join(per_creditor, fact.cod_credor.eqNullSafe(F.col("_cc")), "left").drop("_cc")
     fact = fact.withColumn("id_credor", F.when(F.col("cod_credor").isNull(), F.lit(1)).otherwise(F.col("id_credor")).cast("bigint"))
-    fact = with_supplier_exposure(fact)
     domains = domain_dimensions_from(raw)
     tables = {"fato_consulta_parcela": fact, "dim_fornecedor_consulta_parcela": creditors}
     for dominio, name in (
