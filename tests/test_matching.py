@@ -84,3 +84,21 @@ def test_two_pass_pick_leaves_losers_unmatched(spark):
     )
     got = {(r.portal_row_no, r.titulo) for r in pick_one_to_one(scored).collect()}
     assert got == {(1, 1)}
+
+
+def test_reconciliation_summary_against_plain_counts(spark):
+    from canteiro.plans.reconciliation import summary
+
+    portal = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("b", 2)], "source_file string, row_no bigint")
+    # Bill 30 appears twice on the ledger side; each ledger row counts on its own.
+    ledger = spark.createDataFrame([(10,), (20,), (30,), (30,), (None,)], "titulo bigint")
+    chosen = spark.createDataFrame(
+        [("a", 1, 10, "exato"), ("b", 2, 20, "alto")],
+        "portal_source_file string, portal_row_no bigint, titulo bigint, score_label string",
+    )
+    got = {r.categoria: (r.quantidade, r.percentual) for r in summary(portal, ledger, chosen).collect()}
+    n = {"conciliado": 2, "so_portal": 2, "so_ledger": 3, "baixo": 0, "medio": 0, "alto": 1, "exato": 1}
+    assert got == {k: (v, v / 7) for k, v in n.items()}
+    empty = chosen.limit(0)
+    got = {r.categoria: r.quantidade for r in summary(portal, ledger, empty).collect()}
+    assert got["conciliado"] == 0 and got["so_portal"] == 4 and got["so_ledger"] == 5 and got["exato"] == 0
