@@ -99,14 +99,18 @@ def _dimension_keys(dim: DataFrame) -> DataFrame:
         norm_text("descricao_do_insumo").alias("desc_n"),
         norm_text("detalhe").alias("det_n"),
     )
+    # "Exactly one" is tested as min = max (nulls ignored, at least one value), which
+    # combines map-side instead of planning a distinct aggregate.
     one_desc = (
         d.groupBy("cod_insumo", "det_n")
-        .agg(F.countDistinct("desc_n").alias("_nd"))
-        .where(F.col("_nd") == 1)
+        .agg(F.min("desc_n").alias("_lo"), F.max("desc_n").alias("_hi"))
+        .where(F.col("_lo") == F.col("_hi"))
         .select("cod_insumo", "det_n", F.lit(True).alias("s5"))
     )
     one_member = (
-        d.groupBy("cod_insumo").agg(F.countDistinct("id_insumo").alias("_nm")).where(F.col("_nm") == 1)
+        d.groupBy("cod_insumo")
+        .agg(F.min("id_insumo").alias("_lo"), F.max("id_insumo").alias("_hi"))
+        .where(F.col("_lo") == F.col("_hi"))
         .select("cod_insumo", F.lit(True).alias("s6"))
     )
     d = d.join(one_desc, ["cod_insumo", "det_n"], "left").join(one_member, "cod_insumo", "left")
@@ -168,14 +172,13 @@ def match_lines(lines: DataFrame, dim: DataFrame) -> DataFrame:
     rule take the lowest dimension id.
     """
     hits = _line_keys(lines).join(_dimension_keys(dim), ["cod_insumo", "rule", "k1", "k2"], "inner")
-    exact = hits.where(F.col("rule") == 0).groupBy("source_file", "row_no").agg(F.min("id_insumo").alias("_exact"))
-    cascade = (
-        hits.where(F.col("rule") > 0)
-        .groupBy("source_file", "row_no")
-        .agg(F.min(F.struct("rule", "id_insumo")).alias("_best"))
+    # One aggregate per line gives both the exact raw hit and the best cascade hit.
+    best = hits.groupBy("source_file", "row_no").agg(
+        F.min(F.when(F.col("rule") == 0, F.col("id_insumo"))).alias("_exact"),
+        F.min(F.when(F.col("rule") > 0, F.struct("rule", "id_insumo"))).alias("_best"),
     )
     labels = F.create_map(*[x for r, lab in RULES for x in (F.lit(r), F.lit(lab))])
-    out = lines.join(cascade, ["source_file", "row_no"], "left").join(exact, ["source_file", "row_no"], "left")
+    out = lines.join(best, ["source_file", "row_no"], "left")
     return out.withColumns(
         {
             "id_insumo": F.coalesce(F.col("_exact"), F.col("_best.id_insumo")),
