@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from canteiro.functions.dates import br_date, days_between
 from canteiro.functions.numbers import br_decimal, to_long
 from canteiro.functions.text import clean_text
-from canteiro.operators.dimensions import build_dimension, extend_dimension
+from canteiro.operators.dimensions import build_dimension, build_dimension_from, extend_dimension
 from canteiro.operators.ordering import dense_ids, first_per_row_content
 from canteiro.operators.quality import key_coverage, orphan_keys
 from canteiro.sources.sinks import replace_day
@@ -80,11 +80,10 @@ def material_dimension_from(purchases: DataFrame) -> DataFrame:
 def site_dimension_from(purchases: DataFrame, stock: DataFrame | None = None) -> DataFrame:
     """Sites of the purchase items in first-seen order, extended insert-only from stock lines."""
     sites = purchases.select("source_file", "row_no", to_long("cod_obra").alias("cod_obra"), F.col("obra"))
-    dim = build_dimension(sites, ["cod_obra"], "id_obra", attrs=["obra"])
     if stock is None:
-        return dim
+        return build_dimension(sites, ["cod_obra"], "id_obra", attrs=["obra"])
     more = stock.select("source_file", "row_no", to_long("codigo_obra").alias("cod_obra"), F.col("obra"))
-    return extend_dimension(dim, more, ["cod_obra"], "id_obra", attrs=["obra"])
+    return build_dimension_from([sites, more], ["cod_obra"], "id_obra", attrs=["obra"])
 
 
 def group_dimension_from(purchases: DataFrame) -> DataFrame:

@@ -92,3 +92,29 @@ def test_orphan_keys(spark):
     dim = spark.createDataFrame([(1,), (3,)], "k long")
     row = orphan_keys(fact, "k", dim, "k", sample=2).first()
     assert (row.n_orfaos, row.n_chaves, row.amostra) == (3, 4, [2, 7])
+
+
+def test_build_dimension_from_sources_equals_build_then_extend(spark):
+    from canteiro.operators.dimensions import build_dimension_from
+
+    first = spark.createDataFrame(
+        [("b.csv", 1, 7, "SETE"), ("a.csv", 5, None, "NULO"), ("a.csv", 2, 3, "TRES"), ("a.csv", 9, 3, "outro"), ("c.csv", 0, 9, None)],
+        "source_file string, row_no long, cod long, nome string",
+    )
+    # Repeated keys, a null key (never added from later inputs) and a key already present.
+    second = spark.createDataFrame(
+        [("z.csv", 1, 4, "QUATRO"), ("y.csv", 3, 3, "novo nome"), ("y.csv", 1, None, "x"), ("y.csv", 2, 8, "OITO"), ("z.csv", 0, 4, "antes")],
+        "source_file string, row_no long, cod long, nome string",
+    )
+    third = spark.createDataFrame([("k.csv", 1, 8, "dup"), ("k.csv", 2, 11, "ONZE")], "source_file string, row_no long, cod long, nome string")
+    one_pass = build_dimension_from([first, second, third], ["cod"], "id", attrs=["nome"])
+    stepwise = extend_dimension(
+        extend_dimension(build_dimension(first, ["cod"], "id", attrs=["nome"]), second, ["cod"], "id", attrs=["nome"]),
+        third,
+        ["cod"],
+        "id",
+        attrs=["nome"],
+    )
+    got = sorted(tuple(r) for r in one_pass.collect())
+    assert got == sorted(tuple(r) for r in stepwise.collect())
+    assert got == [(1, 3, "TRES"), (2, None, "NULO"), (3, 7, "SETE"), (4, 9, None), (5, 8, "OITO"), (6, 4, "antes"), (7, 11, "ONZE")]
