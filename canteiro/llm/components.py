@@ -16,25 +16,20 @@ def components(links: DataFrame) -> DataFrame:
     once; even rounds choose by a hash that changes, which halves chains.
     """
     links = saved(links.where("a != b").select("a", "b").distinct())
-    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
-    turn = 0
+    labels, turn = links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0), 0
     while not links.isEmpty():
         turn += 1
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rank = F.col("b") if turn % 2 else F.xxhash64("b", F.lit(turn))
-        own = F.col("a") if turn % 2 else F.xxhash64("a", F.lit(turn))
-        best = both.groupBy("a").agg(F.min(F.struct(rank.alias("rank"), "b")).alias("best"))
-        moves = saved(
-            best.select(
-                F.col("a").alias("node"),
-                F.when(F.col("best.rank") < own, F.col("best.b")).otherwise(F.col("a")).alias("to"),
-            )
-        )
-        labels = saved(
-            labels.join(moves.withColumnRenamed("node", "component"), "component", "left").select(
+        both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link"))
+        both = both.select("link.a", "link.b")
+        rank, own = (F.col(c) if turn % 2 else F.xxhash64(c, F.lit(turn)) for c in ("b", "a"))
+        best = both.groupBy("a").agg(F.min(rank).alias("rank"), F.min_by("b", rank).alias("b"))
+        moves = saved(best.select(F.col("a").alias("node"), F.when(F.col("rank") < own, F.col("b")).otherwise(F.col("a")).alias("to")))
+        if turn == 1:
+            labels = moves.toDF("node", "component")
+        else:  # only nodes with links left move on
+            labels = labels.join(moves.toDF("component", "to"), "component", "left").select(
                 "node", F.coalesce("to", "component").alias("component")
             )
-        )
         links = saved(
             links.join(moves.toDF("a", "x"), "a")
             .join(moves.toDF("b", "y"), "b")
@@ -42,4 +37,4 @@ def components(links: DataFrame) -> DataFrame:
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .distinct()
         )
-    return labels
+    return saved(labels)
