@@ -21,7 +21,7 @@ def components(links: DataFrame) -> DataFrame:
         turn += 1
         both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link"))
         both = both.select("link.a", "link.b")
-        rank, own = (F.col(c) if turn % 2 else F.xxhash64(c, F.lit(turn)) for c in ("b", "a"))
+        rank, own = (F.col(c) if turn % 3 else F.xxhash64(c, F.lit(turn)) for c in ("b", "a"))
         best = both.groupBy("a").agg(F.min(rank).alias("rank"), F.min_by("b", rank).alias("b"))
         moves = saved(best.select(F.col("a").alias("node"), F.when(F.col("rank") < own, F.col("b")).otherwise(F.col("a")).alias("to")))
         if turn == 1:

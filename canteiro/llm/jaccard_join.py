@@ -9,7 +9,7 @@ other. A 512-bit signature holds the parity of the shingles hashed to each bit,
 which two signatures differ bound the shingles not shared from below, and thereby the overlap from above.
 Pairs that pass have their sorted shingle arrays intersected.
 
-A tile is never expanded into all its pairs. First each member is tested against the tile's first
+A tile is never expanded into all its pairs. First each member is tested against one central
 member only; links found give components. Then only members outside their tile's main component are
 tested against members of other components: pairs within a component could add nothing.
 """
@@ -147,14 +147,19 @@ def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     # Tiles and bits follow from the set, so grouping by them as well keeps the aggregate on plain numbers.
     classes = saved(described.groupBy("n", "sum1", "sum2", "tiles", "bits").agg(F.min("row").alias("node")))
     places = classes.select("node", F.explode("tiles").alias("tile"))
-    shared = places.groupBy("tile").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = saved(places.join(shared.select("tile", "head"), "tile"))
+    shared = places.groupBy("tile").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    places = saved(places.join(shared, "tile"))
+    # An original shares more tiles with its copies than they do with each other, so the member with
+    # the largest tiles is the best head: it links with most others.
+    central = places.join(places.groupBy("node").agg(F.sum("size").alias("weight")), "node")
+    heads = central.groupBy("tile").agg(F.min_by("node", F.struct(-F.col("weight"), "node")).alias("head"))
+    members = saved(places.select("tile", "node").join(heads, "tile"))
     facts = classes.select("node", F.struct("n", "bits").alias("facts"))
 
     def with_facts(pairs: DataFrame) -> DataFrame:
         return pairs.join(facts.toDF("a", "fa"), "a").join(facts.toDF("b", "fb"), "b").where(_may_link("fa", "fb")).select("a", "b")
 
-    stars = members.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    stars = members.where("node != head").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
     links = saved(_links(with_facts(stars), texts))
     found = components(links)
     labelled = members.join(found, "node", "left").select("tile", "node", "head", F.coalesce("component", "node").alias("component"))
