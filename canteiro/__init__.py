@@ -9,7 +9,6 @@ Layout:
     operators/  reusable DataFrame operators: ordered dedupe, dense ids, grid fills,
                 integrity audits
     plans/      the business jobs (payables, purchasing, receivables, loans, ...)
-    streaming/  incremental landing of daily extracts with Structured Streaming
 """
 
 __all__ = ["__version__"]

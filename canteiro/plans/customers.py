@@ -81,12 +81,12 @@ def registration_worklist(borrowers: DataFrame, progress: DataFrame, spouses: Da
     ``borrowers`` has ``nome_mutuario, cpf_cnpj, dt_cri``; ``progress`` has ``cpf_cnpj,
     situacao`` from earlier runs; ``spouses`` has ``cpf_cnpj_titular, nome_conjuge,
     cpf_conjuge``. Borrowers need a registry date and a status other than 'concluido'
-    (no status counts as pending). Spouses are added when their tax id is not already
+    (no status counts as pending; one 'concluido' among several statuses counts as done). Spouses are added when their tax id is not already
     listed among the borrowers and is not done. Tax ids compare as padded digits.
     """
     status = progress.select(borrower_tax_id("cpf_cnpj").alias("cpf_cnpj"), F.lower(clean_text("situacao")).alias("situacao")).groupBy(
         "cpf_cnpj"
-    ).agg(F.max("situacao").alias("situacao"))
+    ).agg(F.when(F.bool_or(F.col("situacao") == DONE), F.lit(DONE)).otherwise(F.max("situacao")).alias("situacao"))
     listed = borrowers.where(F.col("dt_cri").isNotNull()).select(
         F.lit("titular").alias("tipo"),
         clean_text("nome_mutuario").alias("nome"),

@@ -36,18 +36,24 @@ RULES = [
 NO_MATCH = "sem_match"
 
 
-def strip_brand(c) -> F.Column:
-    """Cut a trailing '/ brand' part, then normalise; empty becomes '0'."""
-    cut = F.regexp_replace(c, r"(?U)\s*/\s*[^/]+$", "")
-    out = norm_text(cut)
+def _rest_or_zero(parts) -> F.Column:
+    """The parts joined again and normalised; nothing left counts as variant '0'."""
+    out = norm_text(F.array_join(parts, "/"))
     return F.when(out == "", F.lit("0")).otherwise(out)
 
 
+def strip_brand(c) -> F.Column:
+    """The variant without the brand, which is its last part if it has several."""
+    parts = F.split(c, "/")
+    has_brand = (F.size(parts) > 1) & (F.element_at(parts, -1) != "")
+    return _rest_or_zero(F.when(has_brand, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts))
+
+
 def strip_numeric_prefix(c) -> F.Column:
-    """Cut a leading 'digits /' part, then normalise; empty becomes '0'."""
-    cut = F.regexp_replace(c, r"(?U)^\d[\d\s]*/\s*", "")
-    out = norm_text(cut)
-    return F.when(out == "", F.lit("0")).otherwise(out)
+    """The variant without its first part, if that is a number and others follow."""
+    parts = F.split(c, "/")
+    numbered = (F.size(parts) > 1) & F.get(parts, F.lit(0)).rlike(r"^\d[\d\s]*$")
+    return _rest_or_zero(F.when(numbered, F.slice(parts, 2, F.size(parts))).otherwise(parts))
 
 
 def abc_lines(grid: DataFrame) -> DataFrame:
@@ -117,7 +123,6 @@ def _dimension_keys(dim: DataFrame) -> DataFrame:
 
     key = _rule_key
     keys = F.array(
-        key(0, F.col("raw_desc"), F.col("raw_det")),
         key(1, F.col("desc_n"), F.col("det_n")),
         key(2, F.col("desc_n"), F.col("det_n")),
         key(3, F.col("desc_n"), F.lit(""), F.col("det_n") == "0"),
@@ -151,7 +156,6 @@ def _line_keys(lines: DataFrame) -> DataFrame:
     )
     c = F.col
     keys = F.array(
-        _rule_key(0, c("raw_desc"), c("raw_det")),
         _rule_key(1, c("desc_n"), c("det_n")),
         _rule_key(2, c("desc_n"), c("no_brand")),
         _rule_key(3, F.concat(c("desc_n"), F.lit(" / "), c("det_n")), F.lit("")),
@@ -168,23 +172,18 @@ def _line_keys(lines: DataFrame) -> DataFrame:
 def match_lines(lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Each line with the id and rule of its best hit, or ``sem_match`` with a null id.
 
-    An exact raw hit keeps its id and is reported under the first rule. Ties within a
-    rule take the lowest dimension id.
+    Ties within a rule take the lowest dimension id.
     """
     hits = _line_keys(lines).join(_dimension_keys(dim), ["cod_insumo", "rule", "k1", "k2"], "inner")
-    # One aggregate per line gives both the exact raw hit and the best cascade hit.
-    best = hits.groupBy("source_file", "row_no").agg(
-        F.min(F.when(F.col("rule") == 0, F.col("id_insumo"))).alias("_exact"),
-        F.min(F.when(F.col("rule") > 0, F.struct("rule", "id_insumo"))).alias("_best"),
-    )
+    best = hits.groupBy("source_file", "row_no").agg(F.min(F.struct("rule", "id_insumo")).alias("_best"))
     labels = F.create_map(*[x for r, lab in RULES for x in (F.lit(r), F.lit(lab))])
     out = lines.join(best, ["source_file", "row_no"], "left")
     return out.withColumns(
         {
-            "id_insumo": F.coalesce(F.col("_exact"), F.col("_best.id_insumo")),
+            "id_insumo": F.col("_best.id_insumo"),
             "estrategia_match": F.coalesce(labels[F.col("_best.rule")], F.lit(NO_MATCH)),
         }
-    ).drop("_best", "_exact")
+    ).drop("_best")
 
 
 def material_abc_tables(grid: DataFrame, purchases: DataFrame) -> dict[str, DataFrame]:

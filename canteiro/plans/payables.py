@@ -45,12 +45,12 @@ DATE_COLUMNS = [
     "data_do_pagamento",
     "data_de_alteracao",
 ]
-# Fixed status lookup: id, code, group description.
+# Fixed status lookup: id and code.
 STATUS_TABLE = [
-    (1, "PAGA", "Quitado"),
-    (2, "VENCIDA", "Inadimplente"),
-    (3, "A_VENCER", "Em dia"),
-    (0, "SEM_STATUS", "Indefinido"),
+    (1, "PAGA"),
+    (2, "VENCIDA"),
+    (3, "A_VENCER"),
+    (0, "SEM_STATUS"),
 ]
 # Labels of the bank and PIX text fields, in the order the extract prints them.
 BANK_FIELDS = {
@@ -206,7 +206,7 @@ def domain_dimensions_from(raw: DataFrame) -> DataFrame:
     """Status (fixed) plus settlement type, origin and payment method lookups in long form."""
     spark = raw.sparkSession
     status = spark.createDataFrame(
-        [("status", i, c, d) for i, c, d in STATUS_TABLE], "dominio string, id bigint, codigo string, descricao string"
+        [("status", i, c, c) for i, c in STATUS_TABLE], "dominio string, id bigint, codigo string, descricao string"
     )
     parts = [status]
     for dominio, col in (("tipo_baixa", "tipo_de_baixa"), ("origem", "origem"), ("forma_pagamento", "forma_de_pagamento")):

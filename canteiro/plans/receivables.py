@@ -77,7 +77,7 @@ def with_centre(rows: DataFrame, centres: DataFrame) -> DataFrame:
         upper_clean("historico_completo").alias("historico_completo"),
         F.col("pct_repasse").cast("decimal(12,8)").alias("pct_repasse"),
     )
-    return keyed.join(F.broadcast(rules), keyed.cod_centro_custo == rules._cc, "left").drop("_cc")
+    return keyed.join(rules, keyed.cod_centro_custo == rules._cc, "left").drop("_cc")
 
 
 def receipts(grid: DataFrame, centres: DataFrame, active_only: bool = True) -> DataFrame:
@@ -182,7 +182,7 @@ def daily_share(receipt_rows: DataFrame) -> DataFrame:
     summed base, rounded once per group."""
     return receipt_rows.groupBy("cod_centro_custo", "dt_baixa", "cliente", "titulo").agg(
         F.sum("liquido").cast("decimal(18,2)").alias("liquido"),
-        F.bround(F.sum("base") * F.max("pct_repasse"), 2).cast("decimal(18,2)").alias("repasse"),
+        F.bround(F.sum("base").cast("decimal(18,2)") * F.max("pct_repasse"), 2).cast("decimal(18,2)").alias("repasse"),
         F.max("pct_repasse").alias("pct_repasse"),
     )
 
@@ -285,12 +285,14 @@ def partner_share_tables(
     as_of,
     fresh: DataFrame | None = None,
     port_sales: DataFrame | None = None,
+    months: list[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Detail, summary, closing and tracking statements plus the consolidated table.
 
     With ``fresh`` (new customers per centre, see ``customers.new_customers``) the
     statements carry ``novo_cliente`` and new customers close with their whole history.
     With ``port_sales`` (``portfolio_with_sales_from``) the contract tracking table is added.
+    The monthly tracking covers ``months`` ('yyyy-MM'), by default the first to the last receipt.
     """
     rows = receipt_rows if fresh is None else mark_new_customers(receipt_rows, fresh)
     daily = daily_share(receipt_rows)
@@ -303,7 +305,7 @@ def partner_share_tables(
         "extrato_analitico": detail.drop("tipo_coluna", "historico_completo"),
         "extrato_resumo": subtotals(stmt),
         "fechamento_mes": close,
-        "acompanhamento": monthly_pivot(daily, months_up_to(as_of, 12)),
+        "acompanhamento": monthly_pivot(daily, months or months_with_receipts(daily)),
         "consolidado_geral_analitico": rows.drop("tipo_coluna", "historico_completo"),
     }
     if port_sales is not None:
@@ -311,17 +313,13 @@ def partner_share_tables(
     return tables
 
 
-def months_up_to(as_of, n: int) -> list[str]:
-    """The ``n`` months ending with the closed month, oldest first, as 'yyyy-MM'."""
-    first, _ = closed_month(as_of)
-    y, m = first.year, first.month
-    out = []
-    for _ in range(n):
-        out.append(f"{y:04d}-{m:02d}")
-        m -= 1
-        if m == 0:
-            y, m = y - 1, 12
-    return list(reversed(out))
+def months_with_receipts(daily: DataFrame) -> list[str]:
+    """Every month from the first receipt to the last, as 'yyyy-MM'."""
+    first, last = daily.agg(F.min("dt_baixa"), F.max("dt_baixa")).first()
+    if first is None:
+        return []
+    span = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in span]
 
 
 PARTNER_SHARE_COLUMNS = [
@@ -413,13 +411,13 @@ def export_statements_by_period(
     """Partition listing (centre, year, month, rows, net received) of the statement export.
 
     With ``out_dir``, the statements are written there partitioned by centre, year and
-    month; the listing is computed from the same plan.
+    month; partitions of other months stay. The listing is computed from the same plan.
     """
     rows = statements_to_export(receipts_of(spark, base_dir), as_of)
     if out_dir:
-        rows.drop("tipo_coluna", "historico_completo").write.mode("overwrite").partitionBy(
-            "cod_centro_custo", "ano", "mes"
-        ).parquet(out_dir)
+        rows.drop("tipo_coluna", "historico_completo").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("cod_centro_custo", "ano", "mes").parquet(out_dir)
     return rows.groupBy("cod_centro_custo", "ano", "mes").agg(
         F.count(F.lit(1)).alias("n_linhas"), F.sum("liquido").cast("decimal(18,2)").alias("liquido")
     )
@@ -434,7 +432,7 @@ def open_items(grid: DataFrame) -> DataFrame:
         F.col("source_file").startswith(OPEN_ITEMS)
         & (F.col("row_no") >= 9)
         & cell_text(1).isNotNull()
-        & ~is_footer(cell(0))
+        & ~is_footer(cell(1))
     )
     return rows.select(
         "source_file",

@@ -8,6 +8,8 @@ reloading a day replaces that day only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,11 +97,7 @@ def group_dimension_from(purchases: DataFrame) -> DataFrame:
     )
 
 
-# Analyst columns of the material-group table, in the order their rows are numbered.
-ANALYST_COLUMNS = ["Analista obras privadas", "Analista Públicas", "Analista Filial Sul"]
-
-
-def unpivot_analysts(groups: DataFrame, columns=ANALYST_COLUMNS) -> DataFrame:
+def unpivot_analysts(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Group x analyst-type rows: ``id_lead_time, id_grupo, cod_grupo_de_insumo,
     tipo_analista, analista``.
 

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_COLUMNS = 256
 BOM = "﻿"
 
 
@@ -28,7 +27,6 @@ def scan_csv_reports(
     sep: str = ";",
     encoding: str = "UTF-8",
     recursive: bool = True,
-    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Rows of every CSV file under ``paths`` with columns aligned by header name.
 
@@ -83,22 +81,26 @@ def scan_csv_reports(
     )
     if not lines.inputFiles():
         raise FileNotFoundError(f"no CSV files under {paths!r}")
-    # Parsing cost grows with the schema width, so both CSV passes read only as many cells
-    # as the widest header line has separators (+1), found with a cheap text read of the
-    # first line of each file (the lowest id in the split that starts the file).
+    # Parsing cost grows with the schema width, so the header pass starts from the separators of
+    # each file's first line, found with a cheap text read (the lowest id in the split that starts
+    # the file). A quoted line break can hide more cells; the pass then repeats with more.
     first_ids = lines.groupBy(F.col("_path").alias("_p")).agg(F.min("_seq").alias("_first"))
     first_lines = lines.join(first_ids, (F.col("_path") == F.col("_p")) & (F.col("_seq") == F.col("_first")))
     widest = first_lines.agg(F.max(F.size(F.split("value", re.escape(sep))))).first()[0] or 1
-    wide = read(min(int(widest), max_columns))
-    # Only the distinct column names and their furthest position reach the driver.
-    found = (
-        per_file(wide)
-        .select(F.posexplode("_header").alias("pos", "n"))
-        .where(F.col("n").isNotNull() & (F.col("n") != ""))
-        .groupBy("n")
-        .agg(F.max("pos").alias("pos"))
-        .collect()
-    )
+    cells_read, found = int(widest) + 16, []
+    while not found or max(r.pos for r in found) >= cells_read - 16:
+        cells_read += 16 if not found else cells_read
+        # Only the distinct column names and their furthest position reach the driver.
+        found = (
+            per_file(read(cells_read))
+            .select(F.posexplode("_header").alias("pos", "n"))
+            .where(F.col("n").isNotNull() & (F.col("n") != ""))
+            .groupBy("n")
+            .agg(F.max("pos").alias("pos"))
+            .collect()
+        )
+        if not found:
+            break
     names = sorted(r.n for r in found)
     width = max([r.pos + 1 for r in found], default=1)
     # The data pass parses only as many cells as the widest header names.

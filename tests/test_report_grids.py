@@ -110,7 +110,7 @@ def test_scope_permissions_map_columns_to_functions(spark):
 def test_scope_rows_pick_family_by_file_prefix(spark):
     block = [["Usuário", "", "ANA"], ["Funções", ""], ["Empresa", "Funções"], [None, "1"], ["1 - MIMI ENG - SP", "Sim"]]
     g = grid(spark, {"autorizacao_empresa_00.xlsx": block, "unrelated.xlsx": block})
-    got = [(r.escopo, r.entidade_codigo, r.entidade_nome, r.funcao_id, r.tem_acesso) for r in scope_permission_rows(g).collect()]
+    got = [(r.escopo, r.entidade_codigo, r.entidade_nome, r.funcao_id, r.tem_acesso) for r in scope_permission_rows(g, {"empresa": {1: "Acesso"}}).collect()]
     assert got == [("empresa", "1", "MIMI ENG - SP", 1, True)]
 
 
@@ -194,10 +194,10 @@ def test_supplier_ratings_take_period_from_file_name(spark):
 def test_unpivot_analysts_numbers_column_by_column(spark):
     groups = spark.createDataFrame(
         [(2, 1002, "B1", None, "B3"), (1, 1001, "A1", "A2", None), (3, 2001, None, None, None)],
-        "id_grupo long, cod_grupo_de_insumo long, `Analista obras privadas` string, `Analista Públicas` string, `Analista Filial Sul` string",
+        "id_grupo long, cod_grupo_de_insumo long, `Analista Norte` string, `Analista Centro` string, `Analista Sul` string",
     )
-    got = [tuple(r) for r in unpivot_analysts(groups).orderBy("id_lead_time").collect()]
-    cols = ["Analista obras privadas", "Analista Públicas", "Analista Filial Sul"]
+    cols = ["Analista Norte", "Analista Centro", "Analista Sul"]
+    got = [tuple(r) for r in unpivot_analysts(groups, cols).orderBy("id_lead_time").collect()]
     data = {1: (1001, "A1", "A2", None), 2: (1002, "B1", None, "B3"), 3: (2001, None, None, None)}
     brute = []
     for t, c in enumerate(cols):
