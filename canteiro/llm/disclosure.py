@@ -26,8 +26,9 @@ from canteiro.llm.frames import documents, saved, with_row
 KINDS = ("email", "ip", "card", "phone", "term")
 BASE_KINDS = 4
 
-EMAIL = "[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)++"
-IP = "[0-9]++(?:\\.[0-9]++){3}"
+# Look-behinds keep a run of a million characters from being tried from each of them.
+EMAIL = "(?:\\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)++"
+IP = "(?<![0-9])[0-9]++(?:\\.[0-9]++){3}"
 CARD = "[0-9](?:[\\x20-]?[0-9])++"
 PHONE = "\\+[0-9][\\x20().0-9-]+[0-9]"
 WORD = "\\p{L}{4,}+"

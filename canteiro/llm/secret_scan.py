@@ -6,7 +6,8 @@ repositories hold a value decides about it: an example from a manual turns up un
 owners, a real credential under one. Candidates of a single owner become findings; values that
 the fixed patterns found are kept in any case and marked live or copied.
 
-Only candidates are shuffled, never texts. A value is first reduced to one row per owner and
+Counting shuffles only candidates, never texts; texts meet their findings in one join at the end, and
+only where they are asked for. A value is first reduced to one row per owner and
 repository, map side first, so one that fills a third of the rows costs a row per task.
 """
 

@@ -79,6 +79,12 @@ def test_personal_data(spark, tmp_path):
     assert all(total[kind] > 5 for kind in rules)
 
 
+def test_very_long_runs_take_linear_time(spark, tmp_path):
+    landed(spark, tmp_path, ["a" * 3_000_000 + " x@y.z", "1" * 3_000_000 + " 10.0.0.1"])
+    found = {r.doc_id: (r.n_email, r.n_ip) for r in disclosure.personal_data_per_document(spark, str(tmp_path)).collect()}
+    assert found == {0: (1, 0), 7: (0, 1)}
+
+
 def test_similar_documents(spark, tmp_path):
     rng = random.Random(3)
     values = [None, "", "\t", "one", "ONE", "one two three four", "one two three four five"]
