@@ -15,6 +15,8 @@ from canteiro.functions.numbers import br_decimal, to_long
 from canteiro.functions.text import clean_text
 from canteiro.operators.dimensions import build_dimension, extend_dimension
 from canteiro.operators.ordering import first_per_key
+from canteiro.plans.supply import read_purchases, supplier_dimension_from, write_dimensions
+from canteiro.sources.sinks import write_tables
 from canteiro.sources.tables import read_table
 
 MONEY = ["total", "total_medido", "saldo", "total_mao_de_obra", "total_material"]
@@ -92,14 +94,12 @@ def contracts_tables(raw: DataFrame, suppliers: DataFrame | None = None) -> dict
 
 def contracts_mart(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One typed row per contract. With ``out_dir``, writes the contract fact and dimension,
-    the company dimension and the supplier dimension extended from the contracts."""
+    the company dimension, and adds new suppliers to the supplier dimension stored there."""
     raw = read_contracts(spark, base_dir)
     if out_dir:
-        from canteiro.plans.supply import purchasing_tables, read_purchases
-        from canteiro.sources.sinks import write_tables
-
-        suppliers = purchasing_tables(read_purchases(spark, base_dir))["dim_fornecedor"]
-        write_tables(contracts_tables(raw, suppliers), out_dir)
+        tables = contracts_tables(raw, supplier_dimension_from(read_purchases(spark, base_dir)))
+        write_dimensions({"dim_fornecedor": tables.pop("dim_fornecedor")}, out_dir)
+        write_tables(tables, out_dir)
     return typed_contracts(raw).select(*CONTRACT_COLUMNS)
 
 

@@ -8,7 +8,7 @@ reloading a day replaces that day only.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import datetime as dt
 
@@ -21,7 +21,7 @@ from canteiro.functions.text import clean_text
 from canteiro.operators.dimensions import build_dimension, build_dimension_from, extend_dimension
 from canteiro.operators.ordering import dense_ids, first_per_row_content
 from canteiro.operators.quality import key_coverage, orphan_keys
-from canteiro.sources.sinks import replace_day
+from canteiro.sources.sinks import replace_day, write_day_partition, write_dimension, write_tables
 from canteiro.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 6, 16)
@@ -37,6 +37,16 @@ PURCHASE_DATES = [
     "data_entrega_na_obra",
 ]
 
+#: Dimension tables: id column and key columns.
+DIMENSIONS = {
+    "dim_obra": ("id_obra", ["cod_obra"]),
+    "dim_insumo": ("id_insumo", ["cod_insumo", "detalhe"]),
+    "dim_grupo_insumo": ("id_grupo", ["cod_grupo_de_insumo"]),
+    "dim_fornecedor": ("id_fornecedor", ["cod_fornecedor"]),
+    "dim_comprador": ("id_comprador", ["comprador"]),
+    "dim_solicitante": ("id_solicitante", ["solicitante"]),
+}
+
 
 def read_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "purchase_lines")
@@ -132,6 +142,8 @@ def purchase_items(purchases: DataFrame) -> DataFrame:
             "detalhe": variant(),
             "cod_grupo_de_insumo": group_code("cod_grupo_de_insumo"),
             "cod_fornecedor": to_long("cod_fornecedor"),
+            "comprador": clean_text("comprador"),
+            "solicitante": clean_text("solicitante"),
             "valor_da_nota": br_decimal("valor_da_nota"),
             **{c: br_date(c) for c in PURCHASE_DATES},
         }
@@ -143,16 +155,18 @@ def purchase_items(purchases: DataFrame) -> DataFrame:
     )
 
 
-def purchasing_tables(purchases: DataFrame) -> dict[str, DataFrame]:
-    """Item fact plus site, material, group, supplier, buyer and requester dimensions."""
-    materials = material_dimension_from(purchases)
-    items = purchase_items(purchases)
-    fact = items.join(
-        materials.select("cod_insumo", "detalhe", "id_insumo"),
-        [items.cod_insumo.eqNullSafe(materials.cod_insumo), items.detalhe == materials.detalhe],
-        "left",
-    ).drop(materials.cod_insumo, materials.detalhe)
-    suppliers = build_dimension(
+def with_dimension_ids(items: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The items with the id of each given dimension, null where it has no such member."""
+    for name, dimension in dimensions.items():
+        id_col, keys = DIMENSIONS[name]
+        members = dimension.select(id_col, *[F.col(k).alias(f"_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        items = items.join(members, same, "left").drop(*[f"_{k}" for k in keys])
+    return items
+
+
+def supplier_dimension_from(purchases: DataFrame) -> DataFrame:
+    return build_dimension(
         purchases.select(
             "source_file", "row_no", to_long("cod_fornecedor").alias("cod_fornecedor"), clean_text("fornecedor").alias("fornecedor")
         ).where(F.col("cod_fornecedor").isNotNull()),
@@ -160,12 +174,15 @@ def purchasing_tables(purchases: DataFrame) -> dict[str, DataFrame]:
         "id_fornecedor",
         attrs=["fornecedor"],
     )
+
+
+def purchasing_dimensions(purchases: DataFrame) -> dict[str, DataFrame]:
+    """Site, material, group, supplier, buyer and requester dimensions."""
     return {
-        "fato_solicitacao_item": fact,
         "dim_obra": site_dimension_from(purchases),
-        "dim_insumo": materials,
+        "dim_insumo": material_dimension_from(purchases),
         "dim_grupo_insumo": group_dimension_from(purchases),
-        "dim_fornecedor": suppliers,
+        "dim_fornecedor": supplier_dimension_from(purchases),
         "dim_comprador": name_dimension_from(purchases, "comprador", "id_comprador"),
         "dim_solicitante": name_dimension_from(purchases, "solicitante", "id_solicitante"),
     }
@@ -186,20 +203,31 @@ PURCHASE_FACT_COLUMNS = [
 
 
 def purchasing_mart(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The request-item fact. With ``out_dir``, writes every table and prints orphan keys."""
-    tables = purchasing_tables(read_purchases(spark, base_dir))
-    if out_dir:
-        from canteiro.sources.sinks import write_tables
+    """The request-item fact.
 
-        tables = write_tables(tables, out_dir)
-        fact = tables["fato_solicitacao_item"]
-        for fk, dim, pk in (
-            ("cod_obra", "dim_obra", "cod_obra"),
-            ("id_insumo", "dim_insumo", "id_insumo"),
-            ("cod_fornecedor", "dim_fornecedor", "cod_fornecedor"),
-        ):
-            print(f"orphan {fk}:", orphan_keys(fact, fk, tables[dim], pk).first())
-    return tables["fato_solicitacao_item"].select(*PURCHASE_FACT_COLUMNS)
+    With ``out_dir``, adds new members to the dimensions stored there, writes the fact with
+    all their ids, and prints orphan keys.
+    """
+    purchases = read_purchases(spark, base_dir)
+    items = purchase_items(purchases)
+    if not out_dir:
+        fact = with_dimension_ids(items, {"dim_insumo": material_dimension_from(purchases)})
+        return fact.select(*PURCHASE_FACT_COLUMNS)
+    stored = write_dimensions(purchasing_dimensions(purchases), out_dir)
+    fact = write_tables({"fato_solicitacao_item": with_dimension_ids(items, stored)}, out_dir)["fato_solicitacao_item"]
+    for name in ("dim_obra", "dim_insumo", "dim_fornecedor"):
+        id_col, keys = DIMENSIONS[name]
+        key = id_col if len(keys) > 1 else keys[0]
+        print(f"orphan {key}:", orphan_keys(fact, key, stored[name], key).first())
+    return fact.select(*PURCHASE_FACT_COLUMNS)
+
+
+def write_dimensions(dimensions: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Add new members to the dimensions stored in ``out_dir``; ids given before stay."""
+    return {
+        name: write_dimension(members, f"{out_dir.rstrip('/')}/{name}", DIMENSIONS[name][1], DIMENSIONS[name][0])
+        for name, members in dimensions.items()
+    }
 
 
 def material_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,18 +330,16 @@ def inventory_snapshot_mart(
     """Stock history after loading ``as_of``'s extract.
 
     The history before the load holds every other extract of the table as its own load
-    day. With ``out_dir``, the day's partition of ``fato_estoque`` is overwritten there and
-    the site, material and group dimensions are extended insert-only from the stock lines.
+    day. With ``out_dir``, the day's partition of ``fato_estoque`` is overwritten there and the
+    site, material and group dimensions stored there gain the members that they lack.
     """
     stock = read_stock(spark, base_dir)
     before = stock_batch(stock, excluded_sites).withColumn("data_carga", load_day_of(F.col("source_file")))
     before = before.where(F.col("data_carga") != F.lit(as_of).cast("date")).select(*SNAPSHOT_COLUMNS)
     history = inventory_history(before, stock, as_of, excluded_sites)
     if out_dir:
-        from canteiro.sources.sinks import write_day_partition, write_tables
-
         write_day_partition(history.where(F.col("data_carga") == F.lit(as_of).cast("date")), f"{out_dir}/fato_estoque", as_of)
-        write_tables(inventory_dimension_tables(spark, base_dir), out_dir)
+        write_dimensions(inventory_dimension_tables(spark, base_dir), out_dir)
     return history
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from canteiro.operators.dimensions import unseen_members
+
 
 def write_tables(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Overwrite each table under ``out_dir/<name>``, in the given order.
@@ -26,6 +29,23 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parq
     return written
 
 
+def write_dimension(members: DataFrame, path: str, keys: Sequence[str], id_col: str) -> DataFrame:
+    """Add the members that the dimension stored at ``path`` lacks, and return it read back.
+
+    Stored members keep their ids and attributes, so facts written earlier stay valid. New
+    files are appended and none is rewritten, so a failed run leaves the table as it was. The
+    first run stores all members.
+    """
+    reader = members.sparkSession.read.schema(members.schema)
+    try:
+        members = unseen_members(reader.parquet(path), members, keys, id_col)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    members.write.mode("append").parquet(path)
+    return reader.parquet(path)
+
+
 def replace_day(history: DataFrame | None, batch: DataFrame, as_of, day_col: str = "data_carga") -> DataFrame:
     """History after loading one day: every other day unchanged, that day replaced by the batch.
 
