@@ -31,11 +31,14 @@ def first_per_key(
     Keeps every column of the chosen row. Order columns must identify a row uniquely
     for the result to be deterministic.
     """
-    cols = [c for c in df.columns]
-    row = F.struct(*[F.col(c) for c in cols])
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.distinct()
+    row = F.struct(*[F.col(c) for c in others])  # keys travel once, as the grouping columns
     by = F.struct(*[F.col(c) for c in order])
     pick = F.min_by(row, by) if keep == "first" else F.max_by(row, by)
-    return df.groupBy(*keys).agg(pick.alias("_row")).select("_row.*")
+    chosen = df.groupBy(*keys).agg(pick.alias("_row"))
+    return chosen.select(*[F.col(c if c in keys else f"_row.{c}").alias(c) for c in df.columns])
 
 
 def first_per_row_content(

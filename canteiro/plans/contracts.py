@@ -100,7 +100,9 @@ def contracts_mart(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         tables = contracts_tables(raw, supplier_dimension_from(read_purchases(spark, base_dir)))
         write_dimensions({"dim_fornecedor": tables.pop("dim_fornecedor")}, out_dir)
         write_tables(tables, out_dir)
-    return typed_contracts(raw).select(*CONTRACT_COLUMNS)
+    # Long descriptions stay out of the shuffle that picks each contract's first row.
+    needed = [c for c in CONTRACT_COLUMNS if c in raw.columns]
+    return typed_contracts(raw.select("source_file", "row_no", *needed)).select(*CONTRACT_COLUMNS)
 
 
 def contract_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from canteiro.plans import contracts, payables, reconciliation, supply
+from canteiro.plans import access, contracts, payables, reconciliation, supply
 
 
 def test_payables_mart_writes_fact_resolved_against_stored_creditors(spark, sf_small, tmp_path):
@@ -86,3 +86,25 @@ def test_stored_dimension_ids_outlive_new_purchases_and_stock(spark, sf_small, t
         assert r.id_insumo == third["dim_insumo"][r.cod_insumo, r.detalhe]
         assert r.id_fornecedor == third["dim_fornecedor"].get((r.cod_fornecedor,))
         assert r.id_comprador == third["dim_comprador"].get((r.comprador,))
+
+
+def test_access_mart_writes_profiles_roles_and_adherence(spark, tmp_path):
+    day = "01/06/2025"
+    users = [("f", 1, "U1", " Ann ", None, None, "chefe", "s", "v", day, None, day), ("f", 2, "U1", "late repeat", *[None] * 8),
+             ("f", 3, "U2", "Bob", None, None, "novo", "s", "v", None, day, day)]
+    names = "source_file string, row_no long, codigo string, nome string, email string, x string, cargo string, setor string, tipo_do_vinculo string, data_ultimo_acesso string, data_desativacao string, data_ativacao string"
+    marks = [("permissoes_usuarios_1", "Pay (7)", "ANN", "Sim"), ("permissoes_usuarios_1", "Pay (7)", "ann ", "x"),
+             ("permissoes_usuarios_1", "Buy (8)", "ann", "no"), ("permissoes_usuarios_1", "Sell (9)", "bob", "1")]
+    spark.createDataFrame(users, names).write.parquet(f"{tmp_path}/in/user_accounts.parquet")
+    spark.createDataFrame(marks, "source_file string, acao string, titular string, marca string").write.parquet(f"{tmp_path}/in/permission_marks.parquet")
+    roles = spark.createDataFrame([("CHEFE", ["P1", "P2"]), ("novo", [])], "cargo string, perfis array<string>")
+    held = spark.createDataFrame([("u1", "p2"), ("U1", "P2"), ("U2", "P2")], "codigo string, perfil string")
+    out = f"{tmp_path}/out"
+    rows = access.access_mart(spark, f"{tmp_path}/in", dt.date(2025, 6, 16), out, roles, held).collect()
+    assert sorted(map(tuple, rows)) == [("U1", " Ann ", True, 15, "Ativo mensal", 1), ("U2", "Bob", False, None, "Desativado", 1)]
+    stored = {t: sorted(map(tuple, spark.read.parquet(f"{out}/{t}").collect()), key=str) for t in ("dim_perfil", "mapa_cargo_perfil", "fato_aderencia_perfil")}
+    assert stored == {
+        "dim_perfil": [("P2", 2)],
+        "mapa_cargo_perfil": [("CHEFE", True, "P1"), ("CHEFE", True, "P2"), ("NOVO", False, None)],
+        "fato_aderencia_perfil": [("U1", "CHEFE", "P1", True, False), ("U1", "CHEFE", "P2", True, True), ("U2", "NOVO", None, False, False)],
+    }
