@@ -193,9 +193,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group: int = GROUP) -> Dat
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Pieces of all documents with a checksum of their ids and their place in a sequence."""
-    pieces = tokenise(docs, tokenizer, capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+    """Pieces of all documents with their token ids, as in ``tokenise``, and their place in a sequence."""
+    return pack(tokenise(docs, tokenizer, capacity), capacity)
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -203,5 +202,6 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
-    return pack_documents(documents(spark, sf_dir), tokenizer_file())
+    """Where the pieces of all documents go in sequences of 4096 tokens, with a checksum of their ids."""
+    pieces = tokenise(documents(spark, sf_dir), tokenizer_file())
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

@@ -124,6 +124,23 @@ def test_packing_leaves_no_gap_and_no_overflow():
     assert len(set(bins.tolist())) <= -(-sizes.sum() // 100) * 1.05 + 1
 
 
+def test_packed_pieces_hold_their_tokens(spark, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({w: i + 2 for i, w in enumerate(dict.fromkeys(WORDS))} | {"?": 0}, "?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(str(tmp_path / "words.json"))
+    rows = [(1, prose(25, 1)), (1, prose(7, 2)), (2, prose(3, 3)), (3, None)]  # copies may share an id after masking
+    packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "words.json"), 10).collect()
+    assert all(len(r.ids) == 4 * r.length for r in packed)
+    sequences = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        sequences.setdefault(r.sequence_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert max(map(len, sequences.values())) <= 10
+    want = [i for _, t in rows for i in [*tokenizer.encode(t or "").ids, packing.END_OF_DOCUMENT]]
+    assert sorted(i for ids in sequences.values() for i in ids) == sorted(want)
+
+
 def test_fingerprints_add_up():
     texts = pa.array(["a b c", "a b c", prose(400, 1), prose(200, 1) + " " + prose(200, 9), prose(400, 5), "", None])
     prints = fingerprints.fingerprint(texts)
