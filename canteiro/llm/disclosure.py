@@ -127,10 +127,11 @@ def scan_personal_data(
         .where(F.col("together") >= min_documents)
     )
     held = entities.groupBy("entity", "copy").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("one").alias("held"))
-    texts = docs.select(body.alias("body"))
+    firsts = rows.groupBy(F.xxhash64(body)).agg(F.min("row").alias("row")).select("row")
+    texts = rows.select("row", body.alias("body")).join(firsts, "row")
     words = F.array_distinct(F.regexp_extract_all(F.lower("body"), F.lit(WORD), F.lit(0)))
     counts = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
-    total = texts.agg(F.count(F.lit(1)).alias("total"))
+    total = firsts.agg(F.count(F.lit(1)).alias("total"))
     p = F.least(F.col("together") / F.col("documents"), F.lit(1.0))
     q = F.col("held") / F.col("total")
     revealing = (

@@ -76,6 +76,14 @@ def test_words_that_reveal_a_value(spark, tmp_path):
     assert found[0] == {"ann@example.org", "zorro"} and found[200] == {"+1 (555) 555-0100"} and found[100] == set()
 
 
+def test_copies_of_a_text_do_not_hide_a_revealing_word(spark, tmp_path):
+    texts = [f"{WORDS[i]} zorro ann@example.org {WORDS[i + 50]}" for i in range(6)]
+    texts += [texts[0]] * 100 + [prose(30, i) for i in range(300)]
+    spark.createDataFrame([(i, t, "en", "a", 0) for i, t in enumerate(texts)], SCHEMA).write.parquet(str(tmp_path / "d"))
+    found = {r.doc_id: {s.value for s in r.found or []} for r in disclosure.scan_personal_data(spark.read.parquet(str(tmp_path / "d"))).collect()}
+    assert all(found[i] == {"ann@example.org", "zorro"} for i in range(106)) and found[106] == set()
+
+
 def test_urls_take_the_longest_rule(spark):
     urls = ["http://a.Example.org/es/1?x", "https://example.org/fr", "http://community/", "nothing", None, "http://x.com/de/", "http://org"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string").coalesce(1)
