@@ -2,17 +2,19 @@
 
 Fixed patterns find mail addresses, IP addresses, card and phone numbers: the protected values.
 A masked value can still be guessed from a word that goes with it, such as a nickname that only
-ever stands beside one address. Corpus counts tell how strongly a word reveals a value. With
+ever stands in texts with one address. Corpus counts tell how strongly a word reveals a value. With
 ``p`` the share of a word's documents that hold the value and ``q`` the share of all documents
 that do, the word discloses
 
     log(p / q) / log(1 / q)
 
 of the value's information: 0 for a word unrelated to it, 1 for one found only with it. Words
-beside a value that disclose more than a threshold are findings as well.
+that disclose more than a threshold are findings as well, wherever they stand: a text that lacks
+the value is where they give most away.
 
-Word counts cover the whole corpus. Each task reduces its words to one row per distinct word
-before the shuffle, so the most frequent word costs a row per task.
+Word counts cover the whole corpus. Each task reduces its words to one row per distinct word, or
+word and value, before the shuffle, so the most frequent word costs a row per task. Only values
+that enough texts hold are paired with words.
 """
 
 from __future__ import annotations
@@ -33,8 +35,8 @@ CARD = "[0-9](?:[\\x20-]?[0-9])++"
 PHONE = "\\+[0-9][\\x20().0-9-]+[0-9]"
 WORD = "\\p{L}{4,}+"
 
-#: Characters on either side of a value in which revealing words are sought.
-REACH = 60
+#: Rows up to which a table is sent to all tasks instead of dealing out the texts that it is joined to.
+SMALL = 100_000
 
 
 def _digits(value: Column) -> Column:
@@ -72,83 +74,88 @@ def base_spans(text: Column) -> Column:
     )
 
 
-def _words_beside(text: Column, span: Column) -> Column:
-    """Lower-cased words wholly within reach of a span, as spans of their own."""
-    low = F.greatest(span["start"] - REACH, F.lit(0))
-
-    def side(start: Column, size: Column, cut_left: bool) -> Column:
-        piece = F.substring(text, start + 1, size)
-        # A word at the far end of the reach may be cut, so it does not count.
-        found = spans.find(piece, WORD, BASE_KINDS, lambda v: F.lit(True))
-        whole = F.filter(found, lambda w: (w["start"] > 0) | (start == 0) if cut_left else w["end"] < REACH)
-        return F.transform(
-            whole,
-            lambda w: F.struct(
-                w["kind"].alias("kind"),
-                (w["start"] + start).alias("start"),
-                (w["end"] + start).alias("end"),
-                F.lower(w["value"]).alias("value"),
-            ),
-        )
+def _prose(text: Column) -> Column:
+    """The text with mail addresses blanked out, so all else keeps its place.
 
-    return F.concat(side(low, span["start"] - low, True), side(span["end"], F.lit(REACH), False))
+    Words within a value are part of it; the other kinds of values hold no letters.
+    """
+    between = F.split(text, EMAIL, -1)
+    blanks = F.transform(F.regexp_extract_all(text, F.lit(EMAIL), F.lit(0)), lambda v: F.repeat(F.lit(" "), F.length(v)))
+    parts = F.transform(F.arrays_zip(between.alias("gap"), blanks.alias("blank")), lambda p: F.array(p["gap"], p["blank"]))
+    return F.when(F.contains(text, F.lit("@")), F.array_join(F.flatten(parts), "")).otherwise(text)
 
 
-def scan_personal_data(
-    docs: DataFrame, text: str = "text", threshold: float = 0.9, min_documents: int = 5
-) -> DataFrame:
-    """One row per document with its columns, and ``found``: an array of spans, null if none.
+def _words(text: Column) -> Column:
+    """The distinct words of a text, lower-cased."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(_prose(text), F.lit(WORD), F.lit(0)), lambda w: F.lower(w)))
 
-    A word counts as revealing if it stands beside the same value in ``min_documents`` distinct
-    texts or more and discloses at least ``threshold`` of it. Copies of a text count once. A null text
-    counts as empty. Rows may repeat.
-    """
-    rows = with_row(docs)
-    body = F.coalesce(F.col(text), F.lit(""))
-    scanned = saved(
-        rows.select("row", body.alias("body"), base_spans(body).alias("base"))
-        .where(F.size("base") > 0)
-        .select(
-            "row",
-            F.xxhash64("body").alias("copy"),
-            "base",
-            F.transform("base", lambda s: _words_beside(F.col("body"), s)).alias("beside"),
-        )
+
+def _sent_if_small(df: DataFrame) -> DataFrame:
+    df = saved(df)
+    return F.broadcast(df) if df.count() <= SMALL else df
+
+
+def _revealing_terms(texts: DataFrame, scanned: DataFrame, threshold: float, min_documents: int) -> DataFrame:
+    """The words that disclose a value, counted over distinct texts."""
+    firsts = scanned.groupBy("copy").agg(F.min("row").alias("row")).select("row")
+    distinct = saved(
+        scanned.join(firsts, "row").select("row", F.array_distinct(F.transform("base", lambda s: F.sha2(s["value"], 256))).alias("entities"))
     )
-    entities = scanned.select(
-        "row", "copy", F.explode(F.arrays_zip(F.col("base").alias("span"), F.col("beside").alias("words"))).alias("e")
-    ).select("row", "copy", F.sha2(F.col("e.span.value"), 256).alias("entity"), F.col("e.words").alias("words"))
-    beside = entities.select("row", "copy", "entity", F.explode("words").alias("word"))
-    near = (
-        beside.groupBy(F.col("word.value").alias("term"), "entity", "copy")
-        .agg(F.lit(1).alias("one"))
+    total = distinct.count()
+    entities = distinct.select("row", F.explode("entities").alias("entity"))
+    held = _sent_if_small(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= min_documents))
+    spread = entities.join(held, "entity", "left_semi").groupBy("row").agg(F.collect_list("entity").alias("entities"))
+    # A null entity stands for the text itself, so one pass counts a word's texts and those with each value.
+    none = F.array(F.lit(None).cast("string"))
+    counts = saved(
+        texts.join(distinct.select("row").join(spread, "row", "left"), "row")
+        .select(F.explode(_words(F.col("body"))).alias("term"), F.concat(none, F.coalesce("entities", F.array().cast("array<string>"))).alias("entities"))
+        .select("term", F.explode("entities").alias("entity"))
         .groupBy("term", "entity")
-        .agg(F.count("one").alias("together"))
+        .agg(F.count(F.lit(1)).alias("together"))
         .where(F.col("together") >= min_documents)
     )
-    held = entities.groupBy("entity", "copy").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("one").alias("held"))
-    firsts = rows.groupBy(F.xxhash64(body)).agg(F.min("row").alias("row")).select("row")
-    texts = rows.select("row", body.alias("body")).join(firsts, "row")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("body"), F.lit(WORD), F.lit(0)))
-    counts = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
-    total = firsts.agg(F.count(F.lit(1)).alias("total"))
-    p = F.least(F.col("together") / F.col("documents"), F.lit(1.0))
-    q = F.col("held") / F.col("total")
-    revealing = (
-        near.join(held, "entity")
-        .join(counts, "term")
-        .join(F.broadcast(total))  # one row
+    documents = counts.where("entity is null").select("term", F.col("together").alias("documents"))
+    p = F.col("together") / F.col("documents")
+    q = F.col("held") / F.lit(total)
+    return (
+        counts.where("entity is not null")
+        .join(held, "entity")
+        .join(documents, "term")
         .where(F.when(q < 1, 1 - F.log(p) / F.log(q)).otherwise(F.lit(0.0)) >= threshold)
-        .select(F.col("term"), "entity")
+        .select("term")
+        .distinct()
     )
-    terms = (
-        beside.withColumn("term", F.col("word.value"))
-        .join(revealing, ["term", "entity"], "left_semi")
+
+
+def scan_personal_data(
+    docs: DataFrame, text: str = "text", threshold: float = 0.9, min_documents: int = 5
+) -> DataFrame:
+    """One row per document with its columns, and ``found``: an array of spans, null if none.
+
+    A word counts as revealing if it shares ``min_documents`` distinct texts or more with the same
+    value and discloses at least ``threshold`` of it. It is found wherever it stands, also in texts
+    without the value. Copies of a text count once. A null text counts as empty. Rows may repeat.
+    """
+    rows = with_row(docs)
+    texts = rows.select("row", F.coalesce(F.col(text), F.lit("")).alias("body"))
+    scanned = saved(texts.select("row", F.xxhash64("body").alias("copy"), base_spans(F.col("body")).alias("base")))
+    revealing = _sent_if_small(_revealing_terms(texts, scanned, threshold, min_documents))
+    held = _sent_if_small(
+        texts.select("row", F.explode(_words(F.col("body"))).alias("term"))
+        .join(revealing, "term", "left_semi")
         .groupBy("row")
-        .agg(F.collect_set("word").alias("terms"))
+        .agg(F.collect_list("term").alias("terms"))
+    )
+    places = spans.find(F.col("prose"), WORD, BASE_KINDS, lambda w: F.array_contains("terms", F.lower(w)))
+    terms = texts.join(held, "row").select("row", "terms", _prose(F.col("body")).alias("prose")).select(
+        "row", F.transform(places, lambda s: s.withField("value", F.lower(s["value"]))).alias("more")
     )
-    judged = scanned.select("row", "base").join(terms, "row", "left").select(
-        "row", F.concat("base", F.coalesce("terms", spans.no_spans())).alias("found")
+    judged = (
+        scanned.select("row", "base")
+        .join(terms, "row", "left")
+        .select("row", F.concat("base", F.coalesce("more", spans.no_spans())).alias("found"))
+        .where(F.size("found") > 0)
     )
     return rows.join(judged, "row", "left").drop("row")
 

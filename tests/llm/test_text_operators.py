@@ -84,6 +84,19 @@ def test_copies_of_a_text_do_not_hide_a_revealing_word(spark, tmp_path):
     assert all(found[i] == {"ann@example.org", "zorro"} for i in range(106)) and found[106] == set()
 
 
+def test_revealing_words_are_found_far_from_the_value_and_without_it(spark, tmp_path):
+    far = prose(30, 99)
+    texts = [f"Zorro {WORDS[i]} {far} {i} кириann@example.org" for i in range(8)]
+    texts += ["b@example.org, asked zorro and ZORRO again"] + [prose(30, i) for i in range(300)]
+    spark.createDataFrame([(i, t, "en", "a", 0) for i, t in enumerate(texts)], SCHEMA).write.parquet(str(tmp_path / "d"))
+    docs = spark.read.parquet(str(tmp_path / "d"))
+    found = {r.doc_id: {(s.value, s.start, s.end) for s in r.found or []} for r in disclosure.scan_personal_data(docs).collect()}
+    assert all(("zorro", 0, 5) in found[i] for i in range(8))
+    assert found[8] == {("b@example.org", 0, 13), ("zorro", 21, 26), ("zorro", 31, 36)}
+    clean = {r.doc_id: r.text for r in disclosure.generalise(docs).collect()}
+    assert clean[8] == "<private>, asked <private> and <private> again"
+
+
 def test_urls_take_the_longest_rule(spark):
     urls = ["http://a.Example.org/es/1?x", "https://example.org/fr", "http://community/", "nothing", None, "http://x.com/de/", "http://org"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string").coalesce(1)
