@@ -1,9 +1,9 @@
 """Fingerprints of texts that add up: a homomorphic hash of a text's passages.
 
-A text is cut into short passages after words that a hash picks, so a change moves no cut beyond
-its own place. Each passage hashes to a wide vector of +1 and -1, and the fingerprint is the sum of
-these vectors modulo 2**16. It does not depend on the order of passages, and passages can be
-added to or taken from it without the rest of the text. The squared length of the difference of
+A text is cut into paragraphs at line breaks, and these into short passages after words that a hash
+picks, so a change moves no cut beyond its own place. Each passage hashes to a wide vector of +1 and -1, and the fingerprint is the sum of
+these vectors modulo 2**16. It does not depend on the order of paragraphs, and is the sum of their own
+fingerprints, so paragraphs can be added to or taken from it without the rest of the text. The squared length of the difference of
 two fingerprints estimates how many passages they do not share, which gives their likeness.
 """
 
@@ -29,13 +29,13 @@ RANGE_BYTES = 16 << 20
 
 
 def fingerprint(texts: pa.Array) -> np.ndarray:
-    """One row of ``LANES`` 16-bit numbers per text. Null and empty texts have zeros."""
-    words, first, _ = hash_words(texts, exact=True)
+    """One row of ``LANES`` 16-bit numbers per text. Texts without words have zeros."""
+    words, first, _, ends = hash_words(texts, exact=True)
     out = np.zeros((len(texts), LANES), np.uint16)
     if not len(words):
         return out
     begins = np.zeros(len(words) + 1, bool)
-    begins[1:] = mix(words) % np.uint64(PASSAGE) == 0
+    begins[1:] = ends | (mix(words) % np.uint64(PASSAGE) == 0)
     begins[first] = True
     at = np.flatnonzero(begins[:-1])
     within = np.arange(len(words)) - np.repeat(at, np.diff(np.append(at, len(words))))

@@ -78,18 +78,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, parts: bool = False, exact: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, parts: bool = False, exact: bool = False) -> tuple[np.ndarray, ...]:
     """Hashes of all words in order, the index of each text's first word (and the total at
     the end), and the byte at which each word starts.
 
     With ``parts``, words are also cut between ASCII letters, each digit and other ASCII
     characters; never beside an apostrophe or a non-ASCII character. With ``exact``, hashes
-    tell upper from lower case and cover the white space behind a word; white space at the
-    start of a text is a word of its own.
+    tell upper from lower case and cover the white space behind a word, but none at the edges of
+    a paragraph; a fourth array tells which words end one. Line breaks and texts' ends do.
     """
     data, offsets = text_bytes(texts)
     n = len(data)
-    hashes, starts = [], []
+    hashes, starts, ends = [], [], []
     breaks = np.zeros(n + 1, bool)
     breaks[offsets] = True
     lo, slab = 0, SLAB
@@ -102,9 +102,6 @@ def hash_words(texts: pa.Array, parts: bool = False, exact: bool = False) -> tup
         if parts:
             kinds = KINDS[data[lo:hi]]
             first[1:] |= CUTS[kinds[:-1] * np.uint8(5) + kinds[1:]]
-        if exact:
-            first |= breaks[lo:hi]
-            codes = data[lo:hi] + np.uint64(1)
         at = np.flatnonzero(first)
         if hi < n:  # the last word may go on, so the next slab begins with it
             if len(at) < 2 and first[0]:
@@ -117,13 +114,21 @@ def hash_words(texts: pa.Array, parts: bool = False, exact: bool = False) -> tup
         if len(at):
             powers, inverse = (POWERS, INVERSE) if hi - lo <= SLAB else (_powers(b, hi - lo) for b in (_ODD, _INVERSE))
             codes = codes[: hi - lo]
+            if exact:
+                edge = (data[lo:hi] == 10) | (data[lo:hi] == 13) | breaks[lo + 1 : hi + 1]
+                ends.append(np.logical_or.reduceat(edge, at))
+                kept = word[: hi - lo].copy()
+                kept[at[0] :] |= np.repeat(~ends[-1], np.diff(np.append(at, hi - lo)))
+                codes = np.where(kept, data[lo:hi] + np.uint64(1), np.uint64(0))
             hashes.append(mix(np.add.reduceat(codes * powers[: hi - lo], at) * inverse[at]))
             starts.append(at + lo)
         lo = hi
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64)
+        none = np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64)
+        return (*none, np.zeros(0, bool)) if exact else none
     start = np.concatenate(starts)
-    return np.concatenate(hashes), np.searchsorted(start, offsets), start
+    found = np.concatenate(hashes), np.searchsorted(start, offsets), start
+    return (*found, np.concatenate(ends)) if exact else found
 
 
 def hash_shingles(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

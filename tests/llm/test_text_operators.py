@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from canteiro.llm import components, disclosure, fingerprints, jaccard_join, mixing, packing, quality, secret_scan, top_scores, toxicity, url_filter
+from canteiro.llm import components, disclosure, fingerprints, jaccard_join, mixing, packing, quality, secret_scan, top_scores, toxicity, url_filter, words
 from canteiro.llm.words import hash_shingles, hash_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -170,6 +170,16 @@ def test_fingerprints_add_up():
     assert near[1] < 0.3 < near[0] < 0.8 and near[2] == 1
 
 
+def test_fingerprints_follow_paragraphs(monkeypatch):
+    a, b, c = (prose(50, i) for i in range(3))
+    texts = [a, b, c, f"{a}\n{b}\n{c}", f"{c}\n\n  {a} \r\n{b}\n", f" \n{a}\n{c}", " \n", a.replace(" ", "  ", 1), "x"]
+    prints = fingerprints.fingerprint(pa.array(texts))
+    assert (prints[3] == prints[0] + prints[1] + prints[2]).all() and (prints[4] == prints[3]).all()
+    assert (prints[3] - prints[1] == prints[5]).all() and not prints[6].any() and (prints[7] != prints[0]).any()
+    monkeypatch.setattr(words, "SLAB", 64)
+    assert (fingerprints.fingerprint(pa.array(texts)) == prints).all()
+
+
 def test_toxicity_sees_through_look_alikes():
     rows = [(f"{prose(40, i)} {'grumbag' if i % 2 else ''}", i % 2) for i in range(80)]
     lexicon = toxicity.learn(rows)
