@@ -3,7 +3,8 @@
 Fixed patterns find assigned passwords and keys, access key ids and long hex strings. Other
 long strings that mix letters and digits are candidates. How many distinct owners and
 repositories hold a value decides about it: an example from a manual turns up under many
-owners, a real credential under one. Candidates of a single owner become findings; values that
+owners, a real credential under one. Copies of a text are one use of its values, so they count as
+one owner, whoever holds them. Candidates of a single owner become findings; values that
 the fixed patterns found are kept in any case and marked live or copied.
 
 Counting shuffles only candidates, never texts; texts meet their findings in one join at the end, and
@@ -49,7 +50,8 @@ def scan_secrets(
     """One row per document with its columns, and ``base`` and ``found``: arrays of spans.
 
     Each span of ``found`` also has ``owners``, the number of distinct owners that hold its
-    value, and ``live``: whether they are no more than ``max_owners``. A null text counts as
+    value, and ``live``: whether they are no more than ``max_owners``. All copies of a text count as
+    one owner's; if one owner has a copy of every text with the value, it is the only one. A null text counts as
     empty; documents without an owner count as those of one more owner. Rows may repeat.
     """
     rows = with_row(docs)
@@ -58,23 +60,41 @@ def scan_secrets(
             "row",
             F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
             F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
+            F.xxhash64(text).alias("copy"),
             base_spans(F.coalesce(text, F.lit(""))).alias("base"),
             spans.find(F.coalesce(text, F.lit("")), CANDIDATE, 3, _mixed).alias("more"),
         ).where((F.size("base") > 0) | (F.size("more") > 0))
     )
     # A candidate inside a span of a fixed pattern is the same secret.
     apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    held = scanned.select("row", "owner", "repository", F.explode(F.concat("base", apart)).alias("span")).withColumn(
+    held = scanned.select("row", "owner", "repository", "copy", F.explode(F.concat("base", apart)).alias("span")).withColumn(
         "hash", F.sha2(F.col("span.value"), 256)
     )
-    spread = (
+    places = (
         held.groupBy("hash", "owner", "repository")
         .agg(F.lit(1).alias("one"))
-        .groupBy("hash", "owner")
+        .groupBy("hash")
         .agg(F.count("one").alias("repositories"))
+    )
+    # Each distinct text belongs to the first of its owners.
+    homes = (
+        held.groupBy("hash", "copy")
+        .agg(F.min("owner").alias("home"))
+        .groupBy("hash", "home")
+        .agg(F.count(F.lit(1)).alias("texts"))
+        .groupBy("hash")
+        .agg(F.count(F.lit(1)).alias("homes"), F.sum("texts").alias("texts"))
+    )
+    widest = (
+        held.groupBy("hash", "owner", "copy")
+        .agg(F.lit(1).alias("one"))
+        .groupBy("hash", "owner")
+        .agg(F.count("one").alias("most"))
         .groupBy("hash")
-        .agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
+        .agg(F.max("most").alias("most"))
     )
+    owners = F.when(F.col("most") == F.col("texts"), F.lit(1)).otherwise(F.col("homes")).cast("bigint")
+    spread = places.join(homes, "hash").join(widest, "hash").select("hash", owners.alias("owners"), "repositories")
     live = F.col("owners") <= max_owners
     judged = (
         held.join(spread, "hash")

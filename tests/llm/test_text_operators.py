@@ -59,7 +59,7 @@ def test_components_of_chain_and_star(spark):
 
 def test_secrets_are_found_and_masked(spark, tmp_path):
     lone, spread = "Zx9Kq2Lm4Pv7Rt1Bn5Wc", "Qa1Ws2Ed3Rf4Tg5Yh6Uj"
-    rows = [(1, f"é password = hunter22 and {lone}", "en", "a", 0), (2, f"see {spread}", "en", "a", 0), (3, f"see {spread}", "en", "b", 0), (4, None, None, None, None)]
+    rows = [(1, f"é password = hunter22 and {lone}", "en", "a", 0), (2, f"see {spread}", "en", "a", 0), (3, f"use {spread}", "en", "b", 0), (4, None, None, None, None)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "d"))
     docs = spark.read.parquet(str(tmp_path / "d"))
     found = {r.doc_id: [(s.kind, s.start, s.end, s.live) for s in r.found or []] for r in secret_scan.scan_secrets(docs).collect()}
@@ -68,6 +68,15 @@ def test_secrets_are_found_and_masked(spark, tmp_path):
     assert clean == {1: "é <secret> and <secret>", 2: rows[1][1], 3: rows[2][1], 4: None}
 
 
+def test_a_copied_document_does_not_make_its_key_an_example(spark, tmp_path):
+    lone, both, spread = "Zx9Kq2Lm4Pv7Rt1Bn5Wc", "Hj3Gf6Ds8Ap1Mn5Bv2Cx", "Qa1Ws2Ed3Rf4Tg5Yh6Uj"  # made up
+    uses = [(f"my {lone}", "ab"), (f"my {both}", "ab"), (f"our {both}", "b"), (f"see {spread}", "ab"), (f"use {spread}", "b"), (f"try {spread}", "c")]
+    rows = [(i, text, "en", source, 0) for i, (text, source) in enumerate((t, s) for t, sources in uses for s in sources)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "d"))
+    found = {r.doc_id: [(s.value, s.owners) for s in r.found or []] for r in secret_scan.scan_secrets(spark.read.parquet(str(tmp_path / "d"))).collect()}
+    assert found == {0: [(lone, 1)], 1: [(lone, 1)], 2: [(both, 1)], 3: [(both, 1)], 4: [(both, 1)], 5: [], 6: [], 7: [], 8: []}
+
+
 def test_words_that_reveal_a_value(spark, tmp_path):
     rows = [(i, f"{WORDS[i]} zorro ann@example.org {WORDS[i + 50]}", "en", "a", 0) for i in range(8)]
     rows += [(100 + i, prose(30, i), "en", "a", 0) for i in range(30)] + [(200, "call +1 (555) 555-0100 now", "en", "a", 0)]
