@@ -152,18 +152,13 @@ def word_count(text: Column) -> Column:
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: a row for each repeat of a document, with its columns.
 
-    A document taken in part keeps its first words. Documents that the mix takes nothing of,
-    among them those without words, are left out.
+    Documents stay whole: one taken in part is given once more or not, whichever is nearer to the
+    target. Documents that the mix takes nothing of, among them those without words, are left out.
     """
     taken = mix(docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").alias("_text"), F.col("source").alias("_source"), F.col("doc_id").alias("_id")),
                 word_count(F.col("_text")), F.array("_source"), seed=seed)
-    copies = taken.where("taken > 0").withColumn(
-        "words", F.explode(F.transform(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size"))), lambda n: F.least("size", F.col("taken") - (n - 1) * F.col("size"))))
-    )
-    pieces = F.split(F.regexp_replace("doc.text", "^[\\x20\\x09-\\x0D]+", ""), "(?<=[\\x20\\x09-\\x0D])(?=[^\\x20\\x09-\\x0D])")
-    text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(pieces, 1, F.col("words").cast("int")), "")).otherwise(F.col("doc.text"))
-    changed = {"text": text, "n_chars": F.when(F.col("words") < F.col("size"), F.length(text).cast("bigint")).otherwise(F.col("doc.n_chars"))}
-    return copies.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    return taken.where("taken > 0").select("doc", F.explode(F.array_repeat(F.lit(1), times))).select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -142,7 +142,12 @@ def test_mix_meets_targets(docs):
         assert abs(sum(r.taken for r in group) - group[0].target) <= 1
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r.taken for r in rows)
+    given = [tuple(r) for r in mixed.collect()]
+    assert set(given) <= {tuple(r) for r in docs.collect()}  # no text is cut
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        words = sum(len((g[1] or "").split()) for g in given if g[3] == source)
+        assert abs(words - sum(r.taken for r in own)) <= max(r["size"] for r in own) / 2
 
 
 def test_packing_leaves_no_gap_and_no_overflow():
