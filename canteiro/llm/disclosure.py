@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.llm import spans
-from canteiro.llm.frames import documents, saved, with_row
+from canteiro.llm.frames import documents, numbered, saved, unpacked
 
 KINDS = ("email", "ip", "card", "phone", "term")
 BASE_KINDS = 4
@@ -135,10 +135,16 @@ def scan_personal_data(
 
     A word counts as revealing if it shares ``min_documents`` distinct texts or more with the same
     value and discloses at least ``threshold`` of it. It is found wherever it stands, also in texts
-    without the value. Copies of a text count once. A null text counts as empty. Rows may repeat.
+    without the value. Copies of a text count once. A null text counts as empty. Rows may repeat. An empty table
+    gives an empty one. A column of the documents named ``found`` gives way.
     """
-    rows = with_row(docs)
-    texts = rows.select("row", F.coalesce(F.col(text), F.lit("")).alias("body"))
+    return unpacked(_judged(docs, text, threshold, min_documents), docs.columns, "found")
+
+
+def _judged(docs: DataFrame, text: str, threshold: float, min_documents: int) -> DataFrame:
+    """``row``, ``doc`` and ``found`` of every document."""
+    rows = numbered(docs)
+    texts = rows.select("row", F.coalesce(F.col("doc")[text], F.lit("")).alias("body"))
     scanned = saved(texts.select("row", F.xxhash64("body").alias("copy"), base_spans(F.col("body")).alias("base")))
     revealing = _sent_if_small(_revealing_terms(texts, scanned, threshold, min_documents))
     held = _sent_if_small(
@@ -157,13 +163,14 @@ def scan_personal_data(
         .select("row", F.concat("base", F.coalesce("more", spans.no_spans())).alias("found"))
         .where(F.size("found") > 0)
     )
-    return rows.join(judged, "row", "left").drop("row")
+    return rows.join(judged, "row", "left")
 
 
-def generalise(docs: DataFrame, text: str = "text") -> DataFrame:
+def generalise(docs: DataFrame, text: str = "text", threshold: float = 0.9, min_documents: int = 5) -> DataFrame:
     """The documents with every finding replaced by a general label."""
-    found = F.coalesce("found", spans.no_spans())
-    return scan_personal_data(docs, text).withColumn(text, spans.masked(F.col(text), found, "<private>")).select(*docs.columns)
+    judged = _judged(docs, text, threshold, min_documents)
+    clean = spans.masked(F.col("doc")[text], F.coalesce("found", spans.no_spans()), "<private>")
+    return judged.select(*[(clean if c == text else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def personal_data_per_document(spark: SparkSession, sf_dir: str) -> DataFrame:

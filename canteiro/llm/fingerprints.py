@@ -1,8 +1,9 @@
 """Fingerprints of texts that add up: a homomorphic hash of a text's passages.
 
 A text is cut into paragraphs at line breaks, and these into short passages after words that a hash
-picks, so a change moves no cut beyond its own place. Each passage hashes to a wide vector of +1 and -1, and the fingerprint is the sum of
-these vectors modulo 2**16. It does not depend on the order of paragraphs, and is the sum of their own
+picks, so a change moves no cut beyond its own place. Each passage hashes to a wide vector, and the fingerprint is the sum of
+these vectors: four numbers of full width, modulo 2**64, tell whether texts are equal, and many small ones of +1 and -1
+tell how alike they are. It does not depend on the order of paragraphs, and is the sum of their own
 fingerprints, so paragraphs can be added to or taken from it without the rest of the text. The squared length of the difference of
 two fingerprints estimates how many passages they do not share, which gives their likeness.
 """
@@ -17,21 +18,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canteiro.llm.frames import documents, saved, with_row
+from canteiro.llm.frames import documents, numbered, saved
 from canteiro.llm.words import hash_words, mix
 
-#: Width of a fingerprint: numbers of 16 bits.
+#: Numbers modulo 2**64 that tell different texts apart.
+SUMS = 4
+#: Numbers that add up to a likeness. No text has passages enough to overflow their 32 bits.
 LANES = 128
 #: One word in so many ends a passage.
 PASSAGE = 4
-#: Texts are compared along the order of their ids in ranges of about so many bytes.
+#: Texts are compared along the order of their ids in ranges of about so many bytes, and in so many ranges at most:
+#: one row a range is sent to all tasks. A range is read as a stream, so it may be of any size.
 RANGE_BYTES = 16 << 20
+MOST_RANGES = 65_536
 
 
 def fingerprint(texts: pa.Array) -> np.ndarray:
-    """One row of ``LANES`` 16-bit numbers per text. Texts without words have zeros."""
+    """One row per text: ``SUMS`` full-width numbers and ``LANES`` small ones, all modulo 2**64.
+    Texts without words have zeros."""
     words, first, _, ends = hash_words(texts, exact=True)
-    out = np.zeros((len(texts), LANES), np.uint16)
+    out = np.zeros((len(texts), SUMS + LANES), np.uint64)
     if not len(words):
         return out
     begins = np.zeros(len(words) + 1, bool)
@@ -42,10 +48,12 @@ def fingerprint(texts: pa.Array) -> np.ndarray:
     passages = np.add.reduceat(mix(words + within.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), at)
     owner = np.searchsorted(at, first)
     full = np.flatnonzero(np.diff(owner))
+    for k in range(SUMS):
+        out[full, k] = np.add.reduceat(mix(passages ^ np.uint64(0xD1B54A32D192ED03 * (k + 1) % 2**64)), owner[full])
     for k in range(LANES // 64):
         bits = np.unpackbits(mix(passages + np.uint64(k + 1)).view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, owner[full], axis=0, dtype=np.uint16)
-        out[full, 64 * k : 64 * (k + 1)] = ones * np.uint16(2) - np.diff(owner)[full, None].astype(np.uint16)
+        ones = np.add.reduceat(bits, owner[full], axis=0, dtype=np.uint32).astype(np.uint64)
+        out[full, SUMS + 64 * k : SUMS + 64 * (k + 1)] = ones * np.uint64(2) - np.diff(owner)[full, None].astype(np.uint64)
     return out
 
 
@@ -53,14 +61,15 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """From 0 (no passage in common, as far as can be told) to 1 (equal), row by row."""
 
     def square(x: np.ndarray) -> np.ndarray:
-        return (x.astype(np.uint16).view(np.int16).astype(np.float64) ** 2).sum(axis=1)
+        return (x[:, SUMS:].view(np.int64).astype(np.float64) ** 2).sum(axis=1)
 
     both = square(a) + square(b)
-    return np.where(both > 0, np.clip(1 - square(a - b) / np.maximum(both, 1), 0, 1), 1.0)
+    alike = np.clip(1 - square(a - b) / np.maximum(both, 1), 0, 1)
+    return np.where((a == b).all(axis=1), 1.0, np.minimum(alike, 1 - 1e-9))
 
 
 def _hex(prints: np.ndarray) -> list[str]:
-    return [row.tobytes().hex() for row in prints.astype("<u2")]
+    return [a.tobytes().hex() + b.tobytes().hex() for a, b in zip(prints[:, :SUMS].astype("<u8"), prints[:, SUMS:].astype("<u4"))]
 
 
 def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -83,15 +92,17 @@ def in_ranges(docs: DataFrame, key: str, text: str) -> DataFrame:
     it in the next range, or, after the last range, of the first row of all. Null keys come last.
     Texts are shuffled once; the ranges are found on keys alone.
     """
-    rows = with_row(docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(-(2**63))).alias("at"), F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")))
-    parts = 64
-    known = rows.agg(
-        F.sum(F.octet_length("text")).alias("bytes"),
-        F.percentile_approx("at", [k / parts for k in range(parts)], 10_000).alias("cuts"),
-        F.max("at").alias("last"),
-    ).first()
+    rows = numbered(docs).select(
+        "row",
+        F.coalesce(F.col("doc")[key].cast("bigint"), F.lit(-(2**63))).alias("at"),
+        F.col("doc")[key].alias("key"),
+        F.coalesce(F.col("doc")[text], F.lit("")).alias("text"),
+    )
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    wanted = min(max(1, size // RANGE_BYTES), MOST_RANGES)
+    parts = min(max(wanted, 64), 1024)
+    known = rows.agg(F.percentile_approx("at", [k / parts for k in range(parts)], 10_000).alias("cuts"), F.max("at").alias("last")).first()
     cuts = sorted(set(known["cuts"] or [0]))
-    wanted = max(1, (known["bytes"] or 0) // RANGE_BYTES)
     steps = -(-wanted // len(cuts))
     # Between two quantiles, ranges are equally wide.
     place = F.greatest(F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda c: c <= F.col("at"))), F.lit(1))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.llm.components import components
-from canteiro.llm.frames import documents, saved, with_row
+from canteiro.llm.frames import documents, numbered, saved, unpacked
 from canteiro.llm.words import hash_shingles, hash_words, mix
 
 SHINGLE = 5
@@ -136,13 +136,19 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents with ``n_shingles``, ``row`` and ``component``, equal for all documents that links connect.
+    """The documents with ``n_shingles`` and ``component``, equal for all documents that links connect.
 
     Words are lower-cased in A-Z. A text with one to four words has its whole sequence as its only
-    shingle. A null text, and one without words, has none and links with nothing; its component is its own row.
+    shingle. A null text, and one without words, has none and links with nothing; its component is its own.
+    Rows may repeat. An empty table gives an empty one. Columns of the documents with these two names give way.
     """
-    rows = with_row(docs)
-    texts = rows.select(F.col("row").alias("node"), F.col(text))
+    rows = numbered(docs)
+    return unpacked(rows.join(_groups(rows, text), "row"), docs.columns, "n_shingles", "component")
+
+
+def _groups(rows: DataFrame, text: str) -> DataFrame:
+    """``row``, ``n_shingles`` and ``component`` of every row of numbered documents."""
+    texts = rows.select(F.col("row").alias("node"), F.col("doc")[text].alias("text"))
     described = saved(texts.mapInArrow(_describe, "row bigint, n int, sum1 bigint, sum2 bigint, tiles array<bigint>, bits array<bigint>"))
     # Tiles and bits follow from the set, so grouping by them as well keeps the aggregate on plain numbers.
     classes = saved(described.groupBy("n", "sum1", "sum2", "tiles", "bits").agg(F.min("row").alias("node")))
@@ -181,21 +187,23 @@ def similar_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     by_class = classes.join(groups, "node", "left").select("n", "sum1", "sum2", F.coalesce("component", "node").alias("component"))
     by_row = described.select("row", "n", "sum1", "sum2").join(by_class, ["n", "sum1", "sum2"]).select("row", "n", "component")
     return (
-        rows.join(by_row, "row", "left")
-        .withColumns({"n_shingles": F.coalesce("n", F.lit(0)).cast("bigint"), "component": F.coalesce("component", "row")})
-        .drop("n")
+        rows.select("row")
+        .join(by_row, "row", "left")
+        .select("row", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_shingles"), F.coalesce("component", "row").alias("component"))
     )
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
     """The documents without near copies: of each group, the one with the smallest ``doc_id`` stays."""
-    grouped = similar_groups(docs)
-    kept = grouped.groupBy("component").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
-    return grouped.join(kept.select("row"), "row", "left_semi").select(*docs.columns)
+    rows = numbered(docs)
+    named = rows.select("row", "doc.doc_id").join(_groups(rows, "text"), "row")
+    kept = named.groupBy("component").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
+    return unpacked(rows.join(kept.select("row"), "row", "left_semi"), docs.columns)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size of every document's shingle set and the smallest id among the documents it is linked with."""
-    grouped = saved(similar_groups(documents(spark, sf_dir).select("doc_id", "text")).select("doc_id", "n_shingles", "component"))
+    rows = numbered(documents(spark, sf_dir).select("doc_id", "text"))
+    grouped = saved(rows.select("row", "doc.doc_id").join(_groups(rows, "text"), "row").drop("row"))
     first = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(first, "component").select("doc_id", "n_shingles", "component_id")

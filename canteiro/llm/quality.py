@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from canteiro.llm.frames import documents
-from canteiro.llm.training import Logistic, held_out, labelled_sample
+from canteiro.llm.training import Logistic, drawn, held_out, labelled_sample
 from canteiro.llm.words import hash_words, text_bytes
 from canteiro.sources.tables import read_table
 
@@ -142,7 +142,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str
     docs = docs.select("doc_id", text, *tags)
     known = labelled_sample(docs, labels, label, most).withColumns({"place": place, "label": (F.col("label") > 0).cast("double")})
     share = min(1.0, most / max(docs.count(), 1))
-    others = docs.withColumns({"place": place, "label": F.lit(0.0)}).where(F.pmod("place", F.lit(1_000_000)) < int(share * 1_000_000))
+    others = docs.withColumns({"place": place, "label": F.lit(0.0)}).where(drawn(F.col("place"), share))
     labelled, y = _sampled(known, text, tags)
     unlabelled, _ = _sampled(others, text, tags)
     return co_train(labelled, y, unlabelled)

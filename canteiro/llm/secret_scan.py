@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canteiro.llm import spans
-from canteiro.llm.frames import documents, saved, with_row
+from canteiro.llm.frames import documents, numbered, saved, unpacked
 
 KINDS = ("assign", "access", "hex", "owned")
 BASE_KINDS = 3
@@ -47,22 +47,29 @@ def _mixed(value: Column) -> Column:
 def scan_secrets(
     docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "source", max_owners: int = 1
 ) -> DataFrame:
-    """One row per document with its columns, and ``base`` and ``found``: arrays of spans.
+    """One row per document with its columns and ``found``, an array of spans, null if there are none.
 
     Each span of ``found`` also has ``owners``, the number of distinct owners that hold its
     value, and ``live``: whether they are no more than ``max_owners``. All copies of a text count as
     one owner's; if one owner has a copy of every text with the value, it is the only one. A null text counts as
-    empty; documents without an owner count as those of one more owner. Rows may repeat.
+    empty; documents without an owner count as those of one more owner. Rows may repeat. An empty table gives an
+    empty one. A column of the documents named ``found`` gives way.
     """
-    rows = with_row(docs)
+    return unpacked(_judged(docs, text, owner, repository, max_owners), docs.columns, "found")
+
+
+def _judged(docs: DataFrame, text: str, owner: str, repository: str, max_owners: int) -> DataFrame:
+    """``row``, ``doc`` and ``found`` of every document."""
+    rows = numbered(docs)
+    body = F.coalesce(F.col("doc")[text], F.lit(""))
     scanned = saved(
         rows.select(
             "row",
-            F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-            F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
-            F.xxhash64(text).alias("copy"),
-            base_spans(F.coalesce(text, F.lit(""))).alias("base"),
-            spans.find(F.coalesce(text, F.lit("")), CANDIDATE, 3, _mixed).alias("more"),
+            F.coalesce(F.col("doc")[owner].cast("string"), F.lit("")).alias("owner"),
+            F.coalesce(F.col("doc")[repository].cast("string"), F.lit("")).alias("repository"),
+            F.xxhash64(F.col("doc")[text]).alias("copy"),
+            base_spans(body).alias("base"),
+            spans.find(body, CANDIDATE, 3, _mixed).alias("more"),
         ).where((F.size("base") > 0) | (F.size("more") > 0))
     )
     # A candidate inside a span of a fixed pattern is the same secret.
@@ -108,7 +115,7 @@ def scan_secrets(
             ).alias("found")
         )
     )
-    return rows.join(judged, "row", "left").drop("row")
+    return rows.join(judged, "row", "left")
 
 
 def redact_secrets(docs: DataFrame, mask: str = "<secret>", text: str = "text") -> DataFrame:
@@ -116,11 +123,13 @@ def redact_secrets(docs: DataFrame, mask: str = "<secret>", text: str = "text")
 
     ``n_chars``, where present, follows the new text. Nothing is dropped.
     """
-    found = F.coalesce("found", F.array())
-    clean = scan_secrets(docs, text).withColumn(text, F.when(F.size(found) > 0, spans.masked(F.col(text), found, mask)).otherwise(F.col(text)))
+    judged = _judged(docs, text, "source", "source", 1)
+    hit = F.size(F.coalesce("found", F.array())) > 0
+    clean = judged.withColumn("clean", F.when(hit, spans.masked(F.col("doc")[text], F.col("found"), mask)).otherwise(F.col("doc")[text]))
+    new = {text: F.col("clean")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size(found) > 0, F.length(text).cast("bigint")).otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+        new["n_chars"] = F.when(hit, F.length("clean").cast("bigint")).otherwise(F.col("doc.n_chars"))
+    return clean.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def secrets_per_document(spark: SparkSession, sf_dir: str) -> DataFrame:

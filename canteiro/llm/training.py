@@ -12,6 +12,11 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def drawn(key: Column, share: float) -> Column:
+    """Whether a row is in a sample of this share, however small, by a hash of its key."""
+    return F.shiftrightunsigned(F.xxhash64(key), 1) < int(share * 2**63) if share < 1 else F.lit(True)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, key: str = "doc_id") -> DataFrame:
     """Documents with their ``label``, about ``most`` at most, drawn by a hash of the key.
 
@@ -20,8 +25,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, k
     """
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull() & ~held_out(key)).groupBy(key).agg(F.max(label).alias("label"))
     share = min(1.0, most / max(known.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.join(F.broadcast(drawn), key)
+    return docs.join(F.broadcast(known.where(drawn(F.col(key), share))), key)
 
 
 class Logistic:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canteiro.llm.frames import saved, with_row
+from canteiro.llm.frames import numbered, saved, unpacked
 from canteiro.sources.tables import read_table
 
 #: Ends the host part of a key. It sorts before every other character and no host holds it.
@@ -76,11 +76,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
 
     ``rules`` has ``verdict``, ``host`` and ``path``. Pages may repeat; a null url, or one
     without ``://``, has an empty host and path and gets ``default``, as do all pages if there
-    are no rules.
+    are no rules. Columns of the pages with one of the four names give way.
     """
     # The deepest rule bounds how many parents of a host are looked up.
     deepest = rules.agg(F.max(F.size(F.split("host", "\\.")))).first()[0] or 0
-    rows = with_row(pages).withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
+    rows = numbered(pages).withColumns({"host": url_host(F.col("doc")[url]), "path": url_path(F.col("doc")[url])})
     labels = F.reverse(F.split("host", "\\."))
     depths = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max(deepest, 1))))
     keys = rows.where(F.col("host") != "").select(
@@ -109,15 +109,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         .groupBy("row")
         .agg(F.max("best").alias("best"))
     )
-    return (
-        rows.join(best, "row", "left")
-        .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))})
-        .drop("row", "best")
+    judged = rows.join(best, "row", "left").withColumns(
+        {"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))}
     )
+    return unpacked(judged, pages.columns, "host", "path", "rule", "verdict")
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
-    return spark.createDataFrame(rules, "verdict string, host string, path string")
+    rows = [F.struct(*map(F.lit, rule)) for rule in rules]
+    return spark.range(1).select(F.inline(F.array(*rows))).toDF("verdict", "host", "path")
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

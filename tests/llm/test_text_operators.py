@@ -217,3 +217,55 @@ def test_quality_separates_held_out_rows(spark, docs):
     assert (scores[:20] > 0.5).all() and (scores[20:] < 0.5).all()
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.good_documents(docs, none).count() == docs.count()
+
+
+def test_results_stay_with_their_documents_when_files_are_split_anew(spark, tmp_path):
+    rows = [(i, f"{prose(20, i)} password = {'hunter22' * (1 + i % 3)}{i} ann{i}@example.org", "en", "a", i) for i in range(80)]
+    spark.createDataFrame(rows, SCHEMA).repartition(2).write.option("parquet.block.size", 2048).parquet(str(tmp_path / "d"))
+    docs = spark.read.parquet(str(tmp_path / "d"))
+    clean = [secret_scan.redact_secrets(docs), disclosure.generalise(docs), jaccard_join.similar_groups(docs)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+        masked, private, grouped = (frame.collect() for frame in clean)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(masked) == 80 and all("<secret>" in r.text and "hunter" not in r.text for r in masked)
+    assert len(private) == 80 and not any("@" in r.text for r in private)
+    assert len({r.component for r in grouped}) == 80
+
+
+def test_columns_with_clashing_names(spark, tmp_path):
+    names = ["row", "doc", "found", "size", "host", "path", "rule", "verdict", "component", "n", "file", "at", "body", "n_shingles"]
+    docs = spark.createDataFrame([(i, f"{prose(20, i)} password = hunter2{i}", "en", "a", 9) for i in range(4)], SCHEMA)
+    docs.select("*", F.lit("http://a.org/x").alias("url"), *[F.lit("kept").alias(n) for n in names]).write.parquet(str(tmp_path / "d"))
+    docs = spark.read.parquet(str(tmp_path / "d"))
+    clean = secret_scan.redact_secrets(docs)
+    assert clean.columns == docs.columns and all(r.text.endswith("<secret>") and all(r[n] == "kept" for n in names) for r in clean.collect())
+    for found, new in (
+        (secret_scan.scan_secrets(docs), {"found"}),
+        (disclosure.scan_personal_data(docs), {"found"}),
+        (url_filter.judge_urls(docs, url_filter.rule_table(spark)), {"host", "path", "rule", "verdict"}),
+        (jaccard_join.similar_groups(docs), {"n_shingles", "component"}),
+        (jaccard_join.one_per_group(docs), set()),
+    ):
+        rows = found.collect()
+        assert len(rows) == 4 and all(r[n] == "kept" for r in rows for n in names if n not in new)
+    for frame in (secret_scan.redact_secrets, secret_scan.scan_secrets, disclosure.generalise, jaccard_join.one_per_group):
+        assert frame(docs.limit(0)).count() == 0
+
+
+def test_many_spans_in_one_text(spark, tmp_path):
+    addresses = [f"10.{i // 65025 % 255}.{i // 255 % 255}.{i % 255}" for i in range(50_000)]
+    spark.createDataFrame([(1, " ".join(addresses), "en", "a", 0)], SCHEMA).write.parquet(str(tmp_path / "d"))
+    docs = spark.read.parquet(str(tmp_path / "d"))
+    found = disclosure.scan_personal_data(docs).first().found
+    assert [s.value for s in found] == addresses and found[-1].end == len(" ".join(addresses))
+    assert disclosure.generalise(docs).first().text == " ".join(["<private>"] * 50_000)
+
+
+def test_fingerprints_tell_often_repeated_lines_apart():
+    texts = [line * n for n in (32_768, 65_536) for line in ("apple\n", "zebra\n")] + [""]
+    prints = fingerprints.fingerprint(pa.array(texts))
+    assert len({row.tobytes() for row in prints}) == len(texts)
+    assert fingerprints.likeness(prints[[0, 2]], prints[[1, 4]]).max() < 0.3
