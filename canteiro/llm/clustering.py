@@ -123,7 +123,7 @@ def cluster_vectors(
     """The key, ``cluster`` and ``distance`` (squared) of every vector, and the centroids.
 
     Vectors of another width than ``width``, and those that are null or hold a null or non-finite component, are
-    left out. Components become ``floor(scale * x)``; all else is exact. The first centroids are the vectors whose seeded
+    left out. Components become ``floor(scale * x)``, held within ``vectors.LARGEST``; all else is exact. The first centroids are the vectors whose seeded
     key has the smallest hash, fewer than ``k`` if there are no more. Vectors and keys may repeat. Without vectors
     the result is empty.
     """

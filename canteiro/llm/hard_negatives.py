@@ -195,7 +195,7 @@ def hard_negatives(
     label whose score is between ``least`` percent of the positive's and the positive's own.
 
     Columns: ``anchor_id``, ``positive_id``, ``rank`` from 1, ``negative_id``, ``positive_score``, ``negative_score``. Scores are inner products of
-    ``floor(scale * x)``; higher ones come first, ties by key. A row without a key, a label or a usable vector takes no part; a
+    ``floor(scale * x)``, held within ``vectors.LARGEST``; higher ones come first, ties by key. A row without a key, a label or a usable vector takes no part; a
     shorter vector counts as filled up with zeros. Rows may repeat and then count each time. Positives with a
     negative score have no window, so no rows.
     """

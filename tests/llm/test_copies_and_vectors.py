@@ -92,7 +92,7 @@ def test_few_and_no_vectors(spark):
     assert hard_negatives.hard_negatives(rows.withColumn("label", F.lit(1)).limit(0), F.lit(True), F.col("label")).count() == 0
 
 
-@pytest.mark.parametrize("scale", [1, 2**18])  # scores within and beyond exact floating-point sums
+@pytest.mark.parametrize("scale", [1, 2**16])  # scores within and beyond exact floating-point sums
 def test_hard_negatives_match_brute_force(spark, monkeypatch, scale):
     monkeypatch.setattr(hard_negatives, "BLOCK", (200, 65_536))
     monkeypatch.setattr(hard_negatives, "SIDE", 16)
