@@ -2,18 +2,18 @@
 
 The extract lists a contract once per listed site and sometimes repeats it outright; the
 first row of each contract in source order wins. The company dimension is rebuilt from
-the contracts and the supplier dimension is extended insert-only.
+the contracts; suppliers that purchases lack are added to the supplier dimension.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canteiro.functions.dates import br_date, days_between
 from canteiro.functions.numbers import br_decimal, to_long
 from canteiro.functions.text import clean_text
-from canteiro.operators.dimensions import build_dimension, extend_dimension
+from canteiro.operators.dimensions import build_dimension
 from canteiro.operators.ordering import first_per_key
 from canteiro.plans.supply import read_purchases, supplier_dimension_from, write_dimensions
 from canteiro.sources.sinks import write_tables
@@ -54,8 +54,8 @@ CONTRACT_COLUMNS = [
 ]
 
 
-def contracts_tables(raw: DataFrame, suppliers: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Contract fact and dimension, company dimension, and the extended supplier dimension."""
+def contracts_tables(raw: DataFrame) -> dict[str, DataFrame]:
+    """Contract fact and dimension, and the company dimension."""
     contracts = typed_contracts(raw)
     dim_contrato = build_dimension(
         contracts.select(
@@ -73,22 +73,11 @@ def contracts_tables(raw: DataFrame, suppliers: DataFrame | None = None) -> dict
         "id_empresa",
         attrs=["empresa"],
     )
-    supplier_rows = raw.select(
-        "source_file",
-        "row_no",
-        to_long("cod_fornecedor").alias("cod_fornecedor"),
-        clean_text("fornecedor").alias("fornecedor"),
-    )
-    if suppliers is None:
-        dim_fornecedor = build_dimension(supplier_rows.where(F.col("cod_fornecedor").isNotNull()), ["cod_fornecedor"], "id_fornecedor", attrs=["fornecedor"])
-    else:
-        dim_fornecedor = extend_dimension(suppliers, supplier_rows, ["cod_fornecedor"], "id_fornecedor", attrs=["fornecedor"])
     fact = contracts.join(dim_contrato.select("contrato", "id_contrato"), "contrato", "left")
     return {
         "fato_contrato": fact.select("id_contrato", *CONTRACT_COLUMNS),
         "dim_contrato": dim_contrato,
         "dim_empresa": companies,
-        "dim_fornecedor": dim_fornecedor,
     }
 
 
@@ -97,14 +86,49 @@ def contracts_mart(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     the company dimension, and adds new suppliers to the supplier dimension stored there."""
     raw = read_contracts(spark, base_dir)
     if out_dir:
-        tables = contracts_tables(raw, supplier_dimension_from(read_purchases(spark, base_dir)))
-        write_dimensions({"dim_fornecedor": tables.pop("dim_fornecedor")}, out_dir)
-        write_tables(tables, out_dir)
+        write_dimensions({"dim_fornecedor": supplier_dimension_from(read_purchases(spark, base_dir), raw)}, out_dir)
+        write_tables(contracts_tables(raw), out_dir)
     # Long descriptions stay out of the shuffle that picks each contract's first row.
     needed = [c for c in CONTRACT_COLUMNS if c in raw.columns]
     return typed_contracts(raw.select("source_file", "row_no", *needed)).select(*CONTRACT_COLUMNS)
 
 
+def number_gaps(rows: DataFrame, series: str, number: str, span: int = 100_000) -> DataFrame:
+    """Runs of whole numbers missing between the lowest and the highest of each series.
+
+    A series is cut into spans of numbers. Each span is searched by its own task and meets the next one through that
+    one's first number, so a series of any length spreads over the cluster.
+    """
+    present = rows.select(F.col(series).alias("serie"), F.col(number).alias("n")).distinct()
+    present = present.withColumn("trecho", F.floor(F.col("n") / span))
+    firsts = present.groupBy("serie", "trecho").agg(F.min("n").alias("primeiro"))
+    following = firsts.select(
+        "serie", "trecho", F.lead("primeiro").over(Window.partitionBy("serie").orderBy("trecho")).alias("proximo_trecho")
+    )
+    after = F.coalesce(F.lead("n").over(Window.partitionBy("serie", "trecho").orderBy("n")), F.col("proximo_trecho"))
+    return (
+        present.join(following, ["serie", "trecho"])
+        .withColumn("proximo", after)
+        .where(F.col("proximo") - F.col("n") > 1)
+        .select(
+            "serie",
+            (F.col("n") + 1).alias("inicio"),
+            (F.col("proximo") - 1).alias("fim"),
+            (F.col("proximo") - F.col("n") - 1).alias("n_faltantes"),
+        )
+    )
+
+
+def contract_number_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranges of contract numbers that the extract lacks. A contract is 'series-number'; other texts are left out."""
+    parts = r"(?s)^(.*)-([0-9]{1,18})$"
+    contract = clean_text("contrato")
+    numbered = read_contracts(spark, base_dir).where(contract.rlike(parts)).select(
+        F.regexp_extract(contract, parts, 1).alias("serie"), F.regexp_extract(contract, parts, 2).cast("bigint").alias("numero")
+    )
+    return number_gaps(numbered, "serie", "numero")
+
+
 def contract_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contracts listed more than once, and whether all their rows agree in every field."""
     raw = read_contracts(spark, base_dir)

@@ -126,8 +126,8 @@ def unpivot_analysts(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def name_dimension_from(purchases: DataFrame, col: str, id_col: str) -> DataFrame:
-    df = purchases.select("source_file", "row_no", clean_text(col).alias(col)).where(F.col(col).isNotNull())
-    return build_dimension(df, [col], id_col)
+    """The distinct texts of a column as they stand, null among them, in first-seen order."""
+    return build_dimension(purchases.select("source_file", "row_no", col), [col], id_col)
 
 
 def purchase_items(purchases: DataFrame) -> DataFrame:
@@ -142,8 +142,6 @@ def purchase_items(purchases: DataFrame) -> DataFrame:
             "detalhe": variant(),
             "cod_grupo_de_insumo": group_code("cod_grupo_de_insumo"),
             "cod_fornecedor": to_long("cod_fornecedor"),
-            "comprador": clean_text("comprador"),
-            "solicitante": clean_text("solicitante"),
             "valor_da_nota": br_decimal("valor_da_nota"),
             **{c: br_date(c) for c in PURCHASE_DATES},
         }
@@ -165,15 +163,15 @@ def with_dimension_ids(items: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     return items
 
 
-def supplier_dimension_from(purchases: DataFrame) -> DataFrame:
-    return build_dimension(
-        purchases.select(
-            "source_file", "row_no", to_long("cod_fornecedor").alias("cod_fornecedor"), clean_text("fornecedor").alias("fornecedor")
-        ).where(F.col("cod_fornecedor").isNotNull()),
-        ["cod_fornecedor"],
-        "id_fornecedor",
-        attrs=["fornecedor"],
-    )
+def supplier_dimension_from(purchases: DataFrame, contracts: DataFrame | None = None) -> DataFrame:
+    """Suppliers of the purchase items in first-seen order, then those that only contracts name.
+
+    Items without a supplier share one member with a null code, so each of them has an id. Names stay
+    as the first row of a supplier has them.
+    """
+    columns = ["source_file", "row_no", to_long("cod_fornecedor").alias("cod_fornecedor"), "fornecedor"]
+    sources = [df.select(*columns) for df in (purchases, contracts) if df is not None]
+    return build_dimension_from(sources, ["cod_fornecedor"], "id_fornecedor", attrs=["fornecedor"])
 
 
 def purchasing_dimensions(purchases: DataFrame) -> dict[str, DataFrame]:
@@ -251,18 +249,29 @@ def key_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return key_coverage(df, keys)
 
 
-def purchase_sla(spark: SparkSession, base_dir: str, lead_days: int = 7) -> DataFrame:
-    """Approval-to-order and delivery-delay spans, and whether ordering met the lead time."""
-    df = read_purchases(spark, base_dir)
-    to_order = days_between(br_date("data_do_pedido"), br_date("data_autorizacao_da_solicitacao"))
-    has_order = clean_text("nn_do_pedido").isNotNull() & (clean_text("nn_do_pedido") != "")
-    return df.select(
-        "source_file",
-        "row_no",
-        to_order.alias("dias_ate_pedido"),
-        days_between(br_date("data_entrega_na_obra"), br_date("previsao_de_entrega")).alias("dias_atraso_entrega"),
-        F.when(has_order & to_order.isNotNull(), to_order <= F.lit(lead_days)).alias("sla_ok"),
+def supplier_dimension(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One supplier dimension for purchases and contracts.
+
+    With ``out_dir``, the suppliers that the dimension stored there lacks are added to it, and all of it is
+    returned. Stored suppliers keep their ids and names whatever later extracts hold.
+    """
+    members = supplier_dimension_from(read_purchases(spark, base_dir), read_table(spark, base_dir, "contract_lines"))
+    return write_dimensions({"dim_fornecedor": members}, out_dir)["dim_fornecedor"] if out_dir else members
+
+
+def purchase_party_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of site, supplier, buyer and requester for every purchase row, repeats included."""
+    purchases = read_purchases(spark, base_dir)
+    dimensions = {
+        "dim_obra": site_dimension_from(purchases, read_stock(spark, base_dir)),
+        "dim_fornecedor": supplier_dimension_from(purchases, read_table(spark, base_dir, "contract_lines")),
+        "dim_comprador": name_dimension_from(purchases, "comprador", "id_comprador"),
+        "dim_solicitante": name_dimension_from(purchases, "solicitante", "id_solicitante"),
+    }
+    parties = purchases.select(
+        "source_file", "row_no", to_long("cod_obra").alias("cod_obra"), to_long("cod_fornecedor").alias("cod_fornecedor"), "comprador", "solicitante"
     )
+    return with_dimension_ids(parties, dimensions).select("source_file", "row_no", *[DIMENSIONS[d][0] for d in dimensions])
 
 
 def stock_lines_with_codes(stock: DataFrame) -> DataFrame:
@@ -335,7 +344,8 @@ def inventory_snapshot_mart(
     """
     stock = read_stock(spark, base_dir)
     before = stock_batch(stock, excluded_sites).withColumn("data_carga", load_day_of(F.col("source_file")))
-    before = before.where(F.col("data_carga") != F.lit(as_of).cast("date")).select(*SNAPSHOT_COLUMNS)
+    # Files without a day in their name stay in the history, under no day.
+    before = before.where(~F.col("data_carga").eqNullSafe(F.lit(as_of).cast("date"))).select(*SNAPSHOT_COLUMNS)
     history = inventory_history(before, stock, as_of, excluded_sites)
     if out_dir:
         write_day_partition(history.where(F.col("data_carga") == F.lit(as_of).cast("date")), f"{out_dir}/fato_estoque", as_of)
