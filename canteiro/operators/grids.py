@@ -1,15 +1,15 @@
 """Flattening print-style report grids.
 
 A grid row is ``(source_file, sheet, row_no, cells)`` with ``row_no`` counted per file.
-Marker rows (a label in cell 0) give context to the rows after them. Context is carried
-forward with a running ``last(..., ignorenulls)`` over the rows of one file in ``row_no``
-order, so each window partition is one report file; a spreadsheet report holds at most
-1,048,576 rows per sheet, which bounds every task. Context never leaks between files.
+Marker rows (a label in cell 0) give context to the rows after them. ``with_context`` carries it
+forward as a prefix scan: each file is cut into chunks of rows, a chunk is scanned by its own
+task, and what is still open at its end is handed on to the chunks after it. So a long report spreads
+over tasks like many short ones. Context never leaks between files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from canteiro.functions.names import normalize_header_col
 
 FILE = ("source_file",)
+#: Rows of a file that one task scans.
+CHUNK_ROWS = 100_000
 
 
 def sheet_window(inclusive: bool = True):
@@ -45,6 +47,32 @@ def carry(marker: Column, value: Column) -> Column:
     return F.last(wrapped, ignorenulls=True).over(sheet_window()).getField("v")
 
 
+def with_context(grid: DataFrame, context: Mapping[str, tuple[Column, Column]], chunk_rows: int | None = None) -> DataFrame:
+    """The grid with a column for each entry of ``context``, a pair of marker and value.
+
+    It holds the value of the latest marker row at or before a row in the same file, or null if there is none; a
+    marker whose value is null resets it. The same as ``carry``, for files of any length.
+    """
+    names = list(context)
+    marked = grid.withColumns(
+        {
+            "_chunk": F.floor(F.col("row_no") / (chunk_rows or CHUNK_ROWS)),
+            **{f"_at_{n}": F.when(marker, F.struct(value.alias("v"))) for n, (marker, value) in context.items()},
+        }
+    )
+    # One row per chunk: what its last markers say.
+    ends = marked.groupBy(*FILE, "_chunk").agg(
+        *[F.max_by(f"_at_{n}", F.when(F.col(f"_at_{n}").isNotNull(), F.col("row_no"))).alias(f"_end_{n}") for n in names]
+    )
+    earlier = Window.partitionBy(*FILE).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select(*FILE, "_chunk", *[F.last(f"_end_{n}", ignorenulls=True).over(earlier).alias(f"_from_{n}") for n in names])
+    within = Window.partitionBy(*FILE, "_chunk").orderBy("row_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = marked.withColumns({f"_at_{n}": F.last(f"_at_{n}", ignorenulls=True).over(within) for n in names})
+    return scanned.join(before, [*FILE, "_chunk"]).select(
+        *[c for c in grid.columns if c not in names], *[F.coalesce(f"_at_{n}", f"_from_{n}")["v"].alias(n) for n in names]
+    )
+
+
 def running_count(marker: Column) -> Column:
     """Number of marker rows at or before this row in the file: a block id."""
     return F.sum(F.when(marker, 1).otherwise(0)).over(sheet_window())

@@ -25,7 +25,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canteiro.operators.grids import carry, cell_text
+from canteiro.operators.grids import carry, cell_text, with_context
 from canteiro.sources.tables import read_grid
 
 SYSTEM_MARKER = "Sistema"
@@ -88,13 +88,8 @@ def _user_blocks(grid: DataFrame) -> DataFrame:
     block have a null user."""
     marker = F.coalesce(cell_text(0) == USER_MARKER, F.lit(False))
     code = F.upper(F.trim(F.substring_index(cell_text(2), "-", 1)))
-    df = grid.withColumns({"_c0": cell_text(0), "_marker": marker})
-    df = df.withColumns(
-        {
-            "codigo_usuario": carry(F.col("_marker"), code),
-            "_block_start": carry(F.col("_marker"), F.col("row_no")),
-        }
-    )
+    blocks = {"codigo_usuario": (marker, code), "_block_start": (marker, F.col("row_no"))}
+    df = with_context(grid, blocks).withColumn("_c0", cell_text(0))
     return df.withColumn("_offset", F.col("row_no") - F.col("_block_start"))
 
 
@@ -138,8 +133,8 @@ def flatten_scope_permissions(grid: DataFrame, functions: Mapping[int, str], sep
     names = _function_names(functions)
     blocks = _user_blocks(grid)
     # The id row is taken only from the row's own block, so a block without one yields nothing.
-    header = carry(F.col("_offset") == 3, F.struct(F.col("_block_start").alias("b"), F.col("cells").alias("ids")))
-    blocks = blocks.withColumn("_h", header).withColumn(
+    header = {"_h": (F.col("_offset") == 3, F.struct(F.col("_block_start").alias("b"), F.col("cells").alias("ids")))}
+    blocks = with_context(blocks, header).withColumn(
         "_ids", F.when(F.col("_h.b") == F.col("_block_start"), F.col("_h.ids"))
     )
     entities = blocks.where(

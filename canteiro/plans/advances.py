@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from canteiro.functions.numbers import br_decimal
 from canteiro.functions.text import clean_text, code_of, name_of
-from canteiro.operators.grids import carry, cell, cell_text, is_date_cell
+from canteiro.operators.grids import cell, cell_text, is_date_cell, with_context
 from canteiro.operators.quality import orphan_keys
 from canteiro.plans.payables import read_payables
 from canteiro.functions.numbers import to_long
@@ -24,17 +24,12 @@ PREFIX = "adiantamentos_"
 def flatten_advances(grid: DataFrame) -> DataFrame:
     """Movement rows with their carried company, creditor and linked document."""
     marker = cell_text(0)
-    company = carry(marker == "Empresa", cell_text(3))
-    creditor = carry(marker == "Credor", cell_text(3))
-    document = carry(marker.isin("Credor", "Documento vinculado"), F.when(marker == "Documento vinculado", cell_text(3)))
-    flat = grid.select(
-        "source_file",
-        "row_no",
-        "cells",
-        company.alias("_empresa"),
-        creditor.alias("_credor"),
-        document.alias("documento_vinculado"),
-    ).where(is_date_cell(cell(0)))
+    context = {
+        "_empresa": (marker == "Empresa", cell_text(3)),
+        "_credor": (marker == "Credor", cell_text(3)),
+        "documento_vinculado": (marker.isin("Credor", "Documento vinculado"), F.when(marker == "Documento vinculado", cell_text(3))),
+    }
+    flat = with_context(grid.select("source_file", "row_no", "cells"), context).where(is_date_cell(cell(0)))
     return flat.select(
         "source_file",
         "row_no",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from canteiro.functions.dates import br_date
 from canteiro.functions.numbers import br_decimal
 from canteiro.functions.text import clean_text, code_of, name_of
-from canteiro.operators.grids import carry, cell, cell_text
+from canteiro.operators.grids import cell, cell_text, with_context
 from canteiro.sources.tables import read_grid
 
 PREFIX = "titulos_"
@@ -22,11 +22,8 @@ PREFIX = "titulos_"
 def flatten_bills(grid: DataFrame) -> DataFrame:
     """Detail rows (numeric cell 0) with their carried company and cost centre."""
     marker = cell_text(0)
-    company = carry(marker == "Empresa", cell_text(3))
-    centre = carry(marker == "Centro de custo", cell_text(3))
-    flat = grid.select(
-        "source_file", "row_no", "cells", company.alias("_empresa"), centre.alias("_centro")
-    ).where(F.coalesce(marker.rlike(r"^\d+$"), F.lit(False)))
+    context = {"_empresa": (marker == "Empresa", cell_text(3)), "_centro": (marker == "Centro de custo", cell_text(3))}
+    flat = with_context(grid.select("source_file", "row_no", "cells"), context).where(F.coalesce(marker.rlike(r"^\d+$"), F.lit(False)))
     return flat.select(
         "source_file",
         "row_no",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from canteiro.functions.numbers import to_long
 from canteiro.functions.text import clean_text, norm_text
 from canteiro.operators.dimensions import build_dimension
-from canteiro.operators.grids import carry, cell, cell_text
+from canteiro.operators.grids import cell, cell_text, with_context
 from canteiro.plans.supply import read_purchases
 from canteiro.sources.tables import read_grid
 
@@ -52,15 +52,16 @@ def strip_brand(c) -> F.Column:
 def strip_numeric_prefix(c) -> F.Column:
     """The variant without its first part, if that is a number and others follow."""
     parts = F.split(c, "/")
-    numbered = (F.size(parts) > 1) & F.get(parts, F.lit(0)).rlike(r"^\d[\d\s]*$")
+    first = F.regexp_replace(F.get(parts, F.lit(0)), r"\s", "")
+    numbered = (F.size(parts) > 1) & (first != "") & (F.translate(first, "0123456789", "") == "")
     return _rest_or_zero(F.when(numbered, F.slice(parts, 2, F.size(parts))).otherwise(parts))
 
 
 def abc_lines(grid: DataFrame) -> DataFrame:
     """Report lines after each file's 'tabela' header row with a non-empty material cell."""
     rows = grid.where(F.col("source_file").rlike(ABC_FILE))
-    after_header = carry(cell_text(0) == "tabela", F.lit(True))
-    rows = rows.select("source_file", "row_no", "cells", after_header.alias("_after")).where(
+    header = {"_after": (cell_text(0) == "tabela", F.lit(True))}
+    rows = with_context(rows.select("source_file", "row_no", "cells"), header).where(
         F.coalesce(F.col("_after"), F.lit(False)) & F.coalesce(cell_text(0) != "tabela", F.lit(True)) & cell_text(1).isNotNull()
     )
     text = cell(1)

@@ -153,7 +153,7 @@ def receipts_mart(spark: SparkSession, base_dir: str, out_dir: str | None = None
         df,
         ["_c0", "cliente", "_d0", "dt_baixa", "source_file", "row_no"],
         "line_no",
-        bucket=[F.col("_c0"), F.col("cliente")],
+        bucket=[F.col("_c0"), F.col("cliente"), F.col("_d0"), F.trunc("dt_baixa", "month")],
         within=["cod_centro_custo"],
     )
     out = numbered.select(

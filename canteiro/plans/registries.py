@@ -63,8 +63,8 @@ def pair_label_rows(grid: DataFrame, labels: Sequence[str] = COMPANY_LABELS, val
     """Pairs the n-th value of each label within a file into one row.
 
     Output columns are the lower-cased labels plus ``source_file`` and ``n`` (1-based).
-    Pairs where every value is null are dropped, and only the first pair (in file and
-    ``n`` order) of each value of the last label is kept. Numbering is a window per file
+    Pairs where every value is null are dropped. Of pairs that share a value of the last label only the first
+    (in file and ``n`` order) is kept; pairs without one all stay. Numbering is a window per file
     and label, so a task never holds more than one file's label rows.
     """
     names = [lab.lower() for lab in labels]
@@ -78,7 +78,8 @@ def pair_label_rows(grid: DataFrame, labels: Sequence[str] = COMPANY_LABELS, val
         *[F.max(F.when(F.col("_label") == lab, F.col("_value"))).alias(name) for lab, name in zip(labels, names)]
     )
     paired = paired.where(F.greatest(*[F.col(c).isNotNull() for c in names]))
-    return first_per_key(paired, [names[-1]], order=["source_file", "n"]).select("source_file", "n", *names)
+    first = first_per_key(paired.where(F.col(names[-1]).isNotNull()), [names[-1]], order=["source_file", "n"])
+    return first.unionByName(paired.where(F.col(names[-1]).isNull())).select("source_file", "n", *names)
 
 
 def portal_companies(grid: DataFrame) -> DataFrame:
