@@ -481,50 +481,6 @@ def scope_ledger(spark: SparkSession, base_dir: str, companies=None, start=None,
     ).select("source_file", "row_no")
 
 
-def cost_account_key_rows(fact: DataFrame, bill_sites: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
-    """Cost-account key per instalment via its bill's site.
-
-    ``bill_sites`` has one row per bill (titulo, cod_obra). ``accounts`` lists
-    (cod_obra, tipo_documento) cost accounts; at sites with any document-specific account,
-    FL and TRCT instalments get 'site_DOC', others the site code. Without a site the key is
-    null and ``flag_sem_obra_cc`` is set.
-    """
-    sites = bill_sites.select("titulo", F.col("cod_obra").alias("cod_obra_titulo"))
-    df = fact.join(sites, "titulo", "left")
-    doc = clean_text("documento")
-    if accounts is not None:
-        specific = (
-            accounts.where(F.col("tipo_documento").isNotNull())
-            .select(F.col("cod_obra").cast("bigint").alias("_site"))
-            .distinct()
-            .withColumn("_doc_specific", F.lit(True))
-        )
-        df = df.join(specific, df.cod_obra_titulo == specific._site, "left").drop("_site")
-    else:
-        df = df.withColumn("_doc_specific", F.lit(None).cast("boolean"))
-    site = F.col("cod_obra_titulo").cast("string")
-    key = F.when(
-        F.coalesce(F.col("_doc_specific"), F.lit(False)) & doc.isin("FL", "TRCT"), F.concat(site, F.lit("_"), doc)
-    ).otherwise(site)
-    return df.withColumns({"chave_conta_cc": key, "flag_sem_obra_cc": F.col("cod_obra_titulo").isNull()}).drop(
-        "_doc_specific"
-    )
-
-
-def cost_account_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cost-account key of each kept instalment via the site its bill is booked to."""
-    from canteiro.plans.bills import PREFIX, bill_site_bridge_from, collapse_bridge, flatten_bills
-    from canteiro.sources.tables import read_grid
-
-    fact = clean_instalments(read_payables(spark, base_dir))
-    bills = collapse_bridge(bill_site_bridge_from(flatten_bills(read_grid(spark, base_dir, PREFIX))))
-    out = cost_account_key_rows(fact.select("grupo", "cod_empresa", "documento", "cod_credor", "titulo", "parcela"), bills)
-    return out.select(
-        "grupo", "cod_empresa", "documento", "cod_credor", "titulo", "parcela",
-        F.col("cod_obra_titulo").alias("cod_obra"), "chave_conta_cc", "flag_sem_obra_cc",
-    )
-
-
 def export_br_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Supplier exposure rendered for a ';' CSV with decimal commas; written when given a folder."""
     from canteiro.sources.sinks import export_br_csv as write_csv, to_br_text

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from canteiro.functions.dates import br_date, days_between
 from canteiro.functions.numbers import br_decimal, to_long
 from canteiro.functions.text import clean_text, fold
+from canteiro.operators.dimensions import build_dimension
 from canteiro.operators.ordering import first_per_key, first_per_row_content
-from canteiro.plans.supply import group_code, load_day_of, read_purchases, read_stock, stock_lines_with_codes, variant
+from canteiro.plans.supply import group_code, load_day_of, read_purchases, read_stock, stock_lines_with_codes, unpivot_analysts, variant
 from canteiro.sources.tables import read_table
 
 ANALYSTS = ["analista_obras_privadas", "analista_obras_publicas", "analista_filial_sul"]
@@ -34,6 +35,13 @@ def material_terms(purchases: DataFrame, groups: DataFrame) -> DataFrame:
     return first.join(first_per_key(terms, ["grupo"]).drop("source_file", "row_no"), "grupo", "left").drop("grupo")
 
 
+def group_analysts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per material group and kind of analyst. Of several rows for a group the first counts."""
+    groups = read_table(spark, base_dir, "material_groups").withColumn("cod_grupo_de_insumo", group_code("cod_grupo_de_insumo"))
+    members = build_dimension(groups.where("cod_grupo_de_insumo is not null"), ["cod_grupo_de_insumo"], "id_grupo", attrs=ANALYSTS)
+    return unpivot_analysts(members, ANALYSTS)
+
+
 def with_sla(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Purchase rows with their spans, their group's lead time and analysts, and ``sla_ok``.
 

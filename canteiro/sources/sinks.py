@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,40 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parq
     return written
 
 
+def publish(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write a new version of several tables under ``out_dir`` and make all of them current at once.
+
+    Each version has its own folder. Readers go by the list of finished versions, which gains a row
+    as the last step, so a run that fails midway leaves the tables as they were. A table may be built
+    from its own current version. Versions are kept; one writer at a time.
+    """
+    out_dir = out_dir.rstrip("/")
+    spark = next(iter(tables.values())).sparkSession
+    number = (_current_version(spark, out_dir) or (0, ""))[0] + 1
+    folder = f"versao-{number}-{uuid.uuid4().hex[:8]}"
+    written = write_tables(tables, f"{out_dir}/{folder}")
+    finished = spark.range(1).select(F.lit(number).alias("versao"), F.lit(folder).alias("pasta"))
+    finished.write.mode("append").parquet(f"{out_dir}/versoes")
+    return written
+
+
+def _current_version(spark: SparkSession, out_dir: str) -> tuple[int, str] | None:
+    try:
+        last = spark.read.schema("versao int, pasta string").parquet(f"{out_dir}/versoes").orderBy(F.desc("versao")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return last and tuple(last)
+
+
+def published(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """The current version of a table that ``publish`` has written, or None if there is none yet."""
+    out_dir = out_dir.rstrip("/")
+    current = _current_version(spark, out_dir)
+    return current and spark.read.parquet(f"{out_dir}/{current[1]}/{name}")
+
+
 def write_dimension(members: DataFrame, path: str, keys: Sequence[str], id_col: str) -> DataFrame:
     """Add the members that the dimension stored at ``path`` lacks, and return it read back.
 
