@@ -5,15 +5,19 @@ repeat), one at what describes it (language, source, size and layout). Over seve
 documents that it is sure of, and the other learns from them. The two scores are then calibrated
 on labelled documents that neither has learned from, and combined.
 
-Models are fitted on samples of bounded size, of which only the measures are collected. Scoring takes one
-pass over the texts without a shuffle.
+True labels come from a sample of bounded size. Unlabelled documents all take part: their measures are saved once, and in each
+round every task sums up what its documents teach, so only sums reach the driver. Together pseudo-labels weigh half as much as
+true ones, however many they are. Scoring takes one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
 
+import pickle
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +25,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from canteiro.llm.frames import documents
-from canteiro.llm.training import Logistic, drawn, held_out, labelled_sample
+from canteiro.llm.frames import documents, saved
+from canteiro.llm.training import Logistic, held_out, labelled_sample
 from canteiro.llm.words import hash_words, text_bytes
 from canteiro.sources.tables import read_table
 
-#: Labelled and unlabelled documents that models are fitted on, at most of each.
+#: Labelled documents that models are fitted on, at most.
 SAMPLE = 4_000
+#: What all pseudo-labels together weigh against the true ones.
+PSEUDO = 0.5
+#: Rows in which the tasks' sums reach the driver.
+SUMS = 16
 ROUNDS = 4
+#: Newton steps in each round. They start near their end.
+STEPS = 4
 #: A document with a lower probability of being good is rejected.
 REJECT = 0.3
 SLOTS = 32
@@ -94,58 +104,94 @@ class Judge:
         return self.joint.score(np.column_stack([_logit(m.score(x)) for m, x in zip(self.views, views)]))
 
 
-def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, unlabelled: tuple[np.ndarray, np.ndarray], rounds: int = ROUNDS, sure: float = 0.98) -> Judge:
+Views = tuple[np.ndarray, np.ndarray]
+#: What unlabelled documents teach each view: first and second derivatives and the number of documents.
+Lessons = list[tuple[np.ndarray, np.ndarray, int]]
+
+
+def lessons(views: Views, teachers: list[Logistic], learners: list[Logistic], sure: float = 0.98) -> Lessons:
+    """What each view learns from the documents that the other one is sure of."""
+    scores = [teacher.score(view) for teacher, view in zip(teachers, views)]
+    out = []
+    for k in (0, 1):
+        other = scores[1 - k]
+        told = (other > sure) | (other < 1 - sure)
+        out.append((*learners[k].slopes(views[k][told], (other[told] > 0.5).astype(float)), int(told.sum())))
+    return out
+
+
+def co_train(labelled: Views, y: np.ndarray, unlabelled: Views | Callable[[list[Logistic], list[Logistic]], Lessons], rounds: int = ROUNDS) -> Judge:
     """Fit both views. A third of the labelled rows is kept for calibration.
 
-    Without labels of both kinds the judge finds everything good.
+    ``unlabelled`` are measures, or a function that gathers their lessons from wherever they are. Without labels of both kinds the
+    judge finds everything good.
     """
     calibration = np.arange(len(y)) % 3 == 0
     if len(set(y[calibration])) < 2 or len(set(y[~calibration])) < 2:
         return Judge([], None)
-    x = [view[~calibration] for view in labelled]
-    lessons = [(x[k], y[~calibration]) for k in (0, 1)]
-    views = [Logistic(*lesson) for lesson in lessons]
-    for _ in range(rounds if len(unlabelled[0]) else 0):
-        scores = [views[k].score(unlabelled[k]) for k in (0, 1)]
-        for k in (0, 1):
-            other = scores[1 - k]
-            told = (other > sure) | (other < 1 - sure)
-            # A pseudo-label weighs half of a true one.
-            weight = np.concatenate([np.ones(len(lessons[k][1])), np.full(told.sum(), 0.5)])
-            views[k] = Logistic(
-                np.concatenate([lessons[k][0], unlabelled[k][told]]), np.concatenate([lessons[k][1], other[told] > 0.5]).astype(float), weight=weight
-            )
+    gather = unlabelled if callable(unlabelled) else partial(lessons, unlabelled)
+    x, known = [view[~calibration] for view in labelled], y[~calibration]
+    views = [Logistic(view, known) for view in x]
+    for _ in range(rounds):
+        teachers = [copy(view) for view in views]
+        for _ in range(STEPS):
+            for view, own, (slope, curve, n) in zip(views, x, gather(teachers, views)):
+                weight = PSEUDO * len(known) / max(n, 1)
+                true_slope, true_curve = view.slopes(own, known)
+                view.step(true_slope + weight * slope, true_curve + weight * curve)
     logits = np.column_stack([_logit(views[k].score(labelled[k][calibration])) for k in (0, 1)])
     return Judge(views, Logistic(logits, y[calibration]))
 
 
-def _sampled(docs: DataFrame, text: str, tags: tuple[str, ...]) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """The measures and labels of a few thousand rows, in a fixed order."""
+def _measured(docs: DataFrame, text: str, tags: tuple[str, ...]) -> DataFrame:
+    """The measures of every row, with its ``place`` and ``label``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
                 part = batch.slice(lo, 500)
-                views = [pa.array([row.tobytes() for row in view], pa.binary()) for view in measures(part, text, tags)]
+                views = [pa.array([row.tobytes() for row in view.astype("<f4")], pa.binary()) for view in measures(part, text, tags)]
                 yield pa.RecordBatch.from_arrays([part.column("place"), part.column("label"), *views], ["place", "label", "content", "context"])
 
-    rows = docs.select("place", "label", text, *tags).mapInArrow(run, "place bigint, label double, content binary, context binary").toPandas()
-    rows = rows.sort_values(["place", "content", "context"])
-    widths = (7, 3 + SLOTS * len(tags))
-    views = tuple(np.frombuffer(b"".join(rows[c]), float).reshape(-1, w) for c, w in zip(("content", "context"), widths))
-    return views, rows["label"].to_numpy(float)
+    return docs.select("place", "label", text, *tags).mapInArrow(run, "place bigint, label double, content binary, context binary")
+
+
+def _views(content: Iterable[bytes], context: Iterable[bytes], tags: tuple[str, ...]) -> Views:
+    return tuple(np.frombuffer(b"".join(c), "<f4").reshape(-1, w).astype(float) for c, w in ((content, 7), (context, 3 + SLOTS * len(tags))))
+
+
+def _gathered(measured: DataFrame, tags: tuple[str, ...], teachers: list[Logistic], learners: list[Logistic]) -> Lessons:
+    """The lessons of all measured documents, summed up by the tasks."""
+
+    def add(parts: Iterable[Lessons]) -> Lessons | None:
+        total = None
+        for part in parts:
+            total = part if total is None else [tuple(a + b for a, b in zip(x, y)) for x, y in zip(total, part)]
+        return total
+
+    def packed(total: Lessons | None) -> Iterator[pa.RecordBatch]:
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(total)], pa.binary())], ["sums"])
+
+    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from packed(add(lessons(_views(b.column(0).to_pylist(), b.column(1).to_pylist(), tags), teachers, learners) for b in batches if b.num_rows))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from packed(add(pickle.loads(row) for b in batches for row in b.column(0).to_pylist()))
+
+    sums = measured.select("content", "context").mapInArrow(teach, "sums binary").repartition(SUMS).mapInArrow(merge, "sums binary")
+    nothing = [(np.zeros(len(m.beta)), np.zeros((len(m.beta),) * 2), 0) for m in learners]
+    return add([nothing, *(pickle.loads(row[0]) for row in sums.collect())])
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", tags: tuple[str, ...] = ("lang", "source"), most: int = SAMPLE) -> Judge:
-    """A judge for ``docs`` from up to about ``most`` labelled and as many other documents."""
+    """A judge for ``docs`` from up to about ``most`` labelled documents and all others."""
     place = F.xxhash64("doc_id", F.lit("sample"))
     docs = docs.select("doc_id", text, *tags)
     known = labelled_sample(docs, labels, label, most).withColumns({"place": place, "label": (F.col("label") > 0).cast("double")})
-    share = min(1.0, most / max(docs.count(), 1))
-    others = docs.withColumns({"place": place, "label": F.lit(0.0)}).where(drawn(F.col("place"), share))
-    labelled, y = _sampled(known, text, tags)
-    unlabelled, _ = _sampled(others, text, tags)
-    return co_train(labelled, y, unlabelled)
+    rows = _measured(known, text, tags).toPandas().sort_values(["place", "content", "context"])
+    everything = saved(_measured(docs.withColumns({"place": place, "label": F.lit(0.0)}), text, tags).select("content", "context"))
+    return co_train(_views(rows["content"], rows["context"], tags), rows["label"].to_numpy(float), partial(_gathered, everything, tags))
 
 
 def score_quality(docs: DataFrame, judge: Judge, keep: list[str], text: str = "text", tags: tuple[str, ...] = ("lang", "source"), least: float = 0.0) -> DataFrame:

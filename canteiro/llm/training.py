@@ -37,17 +37,24 @@ class Logistic:
         self.scale = x.std(axis=0) + 1e-9 if len(x) else np.ones(x.shape[1])
         z = self._standard(x)
         self.beta = np.zeros(z.shape[1])
-        penalty = np.full(z.shape[1], ridge)
-        penalty[0] = 1e-3
+        self.penalty = np.full(z.shape[1], ridge)
+        self.penalty[0] = 1e-3
         for _ in range(50):
-            p = 1 / (1 + np.exp(-np.clip(z @ self.beta, -30, 30)))
-            slope = z.T @ (weight * (y - p)) - penalty * self.beta
-            curve = (z * (weight * p * (1 - p) + 1e-9)[:, None]).T @ z + np.diag(penalty)
-            step = np.linalg.solve(curve, slope)
-            self.beta += step * min(1.0, 4 / max(np.abs(step).max(), 1e-12))
-            if np.abs(step).max() < 1e-6:
+            if self.step(*self.slopes(x, y, weight)) < 1e-6:
                 break
 
+    def slopes(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """First and second derivatives of the likelihood at the present model. Those of several parts of the data add up."""
+        z = self._standard(x)
+        p = 1 / (1 + np.exp(-np.clip(z @ self.beta, -30, 30)))
+        return z.T @ (weight * (y - p)), (z * (weight * p * (1 - p) + 1e-9)[:, None]).T @ z
+
+    def step(self, slope: np.ndarray, curve: np.ndarray) -> float:
+        """Move the model by one Newton step and return how far."""
+        step = np.linalg.solve(curve + np.diag(self.penalty), slope - self.penalty * self.beta)
+        self.beta = self.beta + step * min(1.0, 4 / max(np.abs(step).max(), 1e-12))
+        return float(np.abs(step).max())
+
     def _standard(self, x: np.ndarray) -> np.ndarray:
         return np.column_stack([np.ones(len(x)), np.clip((x - self.mean) / self.scale, -20, 20)])
 

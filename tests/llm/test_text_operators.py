@@ -269,3 +269,17 @@ def test_fingerprints_tell_often_repeated_lines_apart():
     prints = fingerprints.fingerprint(pa.array(texts))
     assert len({row.tobytes() for row in prints}) == len(texts)
     assert fingerprints.likeness(prints[[0, 2]], prints[[1, 4]]).max() < 0.3
+
+
+def test_unlabelled_documents_teach_the_same_from_many_tasks(spark, docs):
+    tags = ("lang", "source")
+    measured = quality._measured(docs.select("*", F.lit(1).alias("place"), F.lit(0.0).alias("label")), "text", tags)
+    rows = measured.toPandas()
+    views = quality._views(rows["content"], rows["context"], tags)
+    rng = np.random.default_rng(3)
+    models = [quality.Logistic(view, rng.integers(0, 2, len(view)).astype(float), ridge=1e-4) for view in views]
+    want = quality.lessons(views, models, models)
+    found = quality._gathered(measured.repartition(5), tags, models, models)
+    assert sum(n for *_, n in want) > 0
+    for a, b in zip(found, want):
+        assert np.allclose(a[0], b[0]) and np.allclose(a[1], b[1]) and a[2] == b[2]
