@@ -67,7 +67,7 @@ def current_balances(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def follow_payables(spark: SparkSession, folder: str, out_dir: str, files_per_batch: int = 1000, **trigger):
-    """Start the stream over the extracts landed in ``folder`` and return its query.
+    """Start the stream over the extracts landed in ``folder`` (or matched by it, if it is a pattern) and return its query.
 
     ``trigger`` is that of Spark's stream writer, such as ``processingTime="1 minute"``; without one it ends when all
     files that are there have been read. Started again with the same ``out_dir`` it goes on where it stopped.
@@ -88,5 +88,6 @@ def creditor_balance_stream(spark: SparkSession, base_dir: str, out_dir: str | N
         if shared is None and not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         out_dir = f"{(shared or tempfile.mkdtemp(prefix='stream-')).rstrip('/')}/saldos-{uuid.uuid4()}"
-    follow_payables(spark, f"{base_dir}/payable_lines.parquet", out_dir).awaitTermination()
+    # Braces make it a pattern, which may match a folder of files or a single one.
+    follow_payables(spark, f"{base_dir}/{{payable_lines.parquet}}", out_dir).awaitTermination()
     return current_balances(spark, out_dir)
