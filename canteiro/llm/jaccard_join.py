@@ -33,6 +33,8 @@ PERCENT = 75
 TRIPLES = 32
 BITS = 512
 _CELLS = BITS // 64
+#: Ids of texts to compare that are sent to all tasks, at most: 8 bytes each. For more, the texts are dealt out.
+SENT = 1_000_000
 
 
 def _seeds(n: int) -> np.ndarray:
@@ -125,7 +127,9 @@ def _may_link(a: str, b: str) -> Column:
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose shingle sets are similar enough."""
     pairs = saved(pairs)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    if needed.count() <= SENT:  # the texts stay where they are
+        needed = F.broadcast(needed)
     sets = saved(texts.join(needed, "node", "left_semi").mapInArrow(_shingle_sets, "node bigint, shingles binary"))
     return (
         pairs.join(sets.toDF("a", "x"), "a")

@@ -273,7 +273,7 @@ def test_fingerprints_tell_often_repeated_lines_apart():
 
 def test_unlabelled_documents_teach_the_same_from_many_tasks(spark, docs):
     tags = ("lang", "source")
-    measured = quality._measured(docs.select("*", F.lit(1).alias("place"), F.lit(0.0).alias("label")), "text", tags)
+    measured = quality._measured(docs.select("*", F.lit(1).cast("bigint").alias("place"), F.lit(0.0).alias("label")), "text", tags)
     rows = measured.toPandas()
     views = quality._views(rows["content"], rows["context"], tags)
     rng = np.random.default_rng(3)
