@@ -125,7 +125,7 @@ def receipts(spark, folder):
                                  row(c0="Total geral", c23="1"), row(c0="10/06/2025 - 10:00:00"), embedded("03/04/2025", "Ana", "")],
         "recebidas_2_202505_a": [*head, standard("01/05/2025", "row of the centre", "1"), standard("05/05/2025", "Caio", "10,02")],
         "recebidas_3_202505_a": [*head, standard("01/05/2025", "inactive", "1")],
-        "a_receber_1_x": [None, row(c0="dd", c1="15/05/2025")],
+        "a_receber_1_x": [None, row(c0="15/05/2025 - 10:00:00")],
     }, centre_rules=CENTRES)
 
 
@@ -148,3 +148,7 @@ def test_statements_add_up(spark, tmp_path):
     assert closed == [(1, D("300.20"), share[0], D("30.02")), (2, D("9.99"), share[1], D("2.50")), (4, D("0.00"), share[2], D("0.00"))]
     pivot = receivables.monthly_pivot(receivables.partner_share_daily(spark, folder), ["2025-04", "2025-05"]).where("cliente = 'BIA'").first()
     assert (pivot.abr_25_bruto, pivot.mai_25_bruto, pivot.mai_25_liquido) == (D("0.00"), D("300.20"), D("30.02"))
+
+
+def test_last_month_with_both_reports(spark, tmp_path):
+    assert found(receivables.last_complete_period(spark, receipts(spark, tmp_path))) == [(1, "202505")]
