@@ -1,13 +1,14 @@
 """Judge the quality of documents by co-training.
 
-Two classifiers look at different sides of a document: one at its text (letters, signs, how often words
-repeat), one at what describes it (language, source, size and layout). Over several rounds each labels unlabelled
-documents that it is sure of, and the other learns from them. The two scores are then calibrated
-on labelled documents that neither has learned from, and combined.
+Two classifiers look at different sides of a document: one at its text (its words, how often they repeat, which
+kinds of characters follow each other), one at what describes it (language, source, size and layout). Over several rounds each
+labels unlabelled documents that it is sure of, and the other learns from them. How high or low a score must be for that is
+measured on labelled documents that neither has learned from, so a view that can't tell good from poor teaches nothing. On the
+same documents the two scores are then calibrated and combined.
 
 True labels come from a sample of bounded size. Unlabelled documents all take part: their measures are saved once, and in each
-round every task sums up what its documents teach, so only sums reach the driver. Together pseudo-labels weigh half as much as
-true ones, however many they are. Scoring takes one pass over the texts without a shuffle.
+round every task sums up what its documents teach, so only sums reach the driver. Together pseudo-labels weigh a tenth of the
+true ones, however many they are, and good and poor ones keep their proportion. Scoring takes one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from canteiro.sources.tables import read_table
 
 #: Labelled documents that models are fitted on, at most.
 SAMPLE = 4_000
-#: What all pseudo-labels together weigh against the true ones.
-PSEUDO = 0.5
+#: What all pseudo-labels together weigh against the true ones. The weaker view's cover few kinds of documents, so they count little.
+PSEUDO = 0.1
 #: Rows in which the tasks' sums reach the driver.
 SUMS = 16
 ROUNDS = 4
@@ -41,20 +42,31 @@ ROUNDS = 4
 STEPS = 4
 #: A document with a lower probability of being good is rejected.
 REJECT = 0.3
+#: Of the documents that a view labels, at least this share must get the right label, good and poor ones weighed alike.
+SURE = 0.98
+#: Hashed values of each tag.
 SLOTS = 32
-
-
-def _classes() -> np.ndarray:
-    """Per byte: 1 upper case, 2 sign other than full stop and comma, 3 line end, 4 full stop or comma, else 0."""
-    out = np.zeros(256, np.uint8)
-    out[33:48] = out[58:65] = out[91:97] = out[123:127] = 2
-    out[65:91] = 1
-    out[[44, 46]] = 4
-    out[10] = 3
+#: Hashed words of a text.
+WORD_SLOTS = 64
+#: Kinds of characters, see ``_kinds``.
+KINDS = 8
+#: Measures of a text: seven shares and their logarithms, pairs of kinds, words.
+CONTENT = 14 + KINDS**2 + WORD_SLOTS
+
+
+def _kinds() -> np.ndarray:
+    """Per byte: 0 white space, 1 lower case or not ASCII, 2 line end, 3 digit, 4 other sign, 5 full stop, 6 comma, 7 upper case."""
+    out = np.ones(256, np.uint8)
+    out[:33] = 0
+    out[10] = 2
+    out[33:48] = out[58:65] = out[91:97] = out[123:128] = 4
+    out[48:58] = 3
+    out[46], out[44] = 5, 6
+    out[65:91] = 7
     return out
 
 
-_CLASSES = _classes()
+_KINDS = _kinds()
 
 
 def measures(batch: pa.RecordBatch | pa.Table, text: str, tags: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +76,12 @@ def measures(batch: pa.RecordBatch | pa.Table, text: str, tags: tuple[str, ...])
     words, first, at = hash_words(texts)
     n = len(texts)
     size = np.maximum(np.diff(offsets), 1)
-    owner = np.repeat(np.arange(n), np.diff(offsets))
-    kinds = np.bincount(owner * 5 + _CLASSES[data], minlength=5 * n).reshape(n, 5)
+    kind = _KINDS[data]
+    after = np.append(kind[1:], np.uint8(0))[: len(kind)]
+    after[offsets[1:][np.diff(offsets) > 0] - 1] = 0
+    owner = np.repeat(np.arange(n) * KINDS**2, np.diff(offsets))
+    pairs = np.bincount(owner + (kind * np.uint8(KINDS) + after), minlength=KINDS**2 * n).reshape(n, KINDS**2)
+    kinds = pairs.reshape(n, KINDS, KINDS).sum(axis=2)
     count = np.maximum(np.diff(first), 1)
     doc = np.repeat(np.arange(n, dtype=np.uint64), np.diff(first))
     marked = np.sort(doc << np.uint64(44) | words >> np.uint64(20))
@@ -75,11 +91,15 @@ def measures(batch: pa.RecordBatch | pa.Table, text: str, tags: tuple[str, ...])
     again = np.zeros(len(words), bool)
     again[1:] = (words[1:] == words[:-1]) & (doc[1:] == doc[:-1])
     repeats = np.bincount(doc[again].astype(int), minlength=n)
-    content = np.column_stack([kinds[:, 1] / size, kinds[:, 2] / size, kinds[:, 4] / count, distinct / count, distinct / count**0.75, repeats / count, size / count])
+    stops = kinds[:, 5] + kinds[:, 6]
+    shares = np.column_stack([kinds[:, 7] / size, kinds[:, 4] / size, stops / count, distinct / count, distinct / count**0.75, repeats / count, size / count])
+    slots = doc.astype(int) * WORD_SLOTS + (words % np.uint64(WORD_SLOTS)).astype(int)
+    used = np.bincount(slots, minlength=WORD_SLOTS * n).reshape(n, WORD_SLOTS)
+    content = np.column_stack([shares, np.log(shares + 1e-3), np.log1p(100 * pairs / size[:, None]), np.sqrt(used / count[:, None])])
     context = np.zeros((n, 3 + SLOTS * len(tags)))
     context[:, 0] = np.log(size)
-    context[:, 1] = np.log1p(kinds[:, 3])
-    context[:, 2] = np.log(size / (kinds[:, 3] + 1))
+    context[:, 1] = np.log1p(kinds[:, 2])
+    context[:, 2] = np.log(size / (kinds[:, 2] + 1))
     for k, tag in enumerate(tags):
         slots = [zlib.crc32(str(v).encode()) % SLOTS for v in batch.column(tag).to_pylist()]
         context[np.arange(n), 3 + SLOTS * k + np.array(slots, int)] = 1
@@ -105,22 +125,45 @@ class Judge:
 
 
 Views = tuple[np.ndarray, np.ndarray]
-#: What unlabelled documents teach each view: first and second derivatives and the number of documents.
+#: For each view, what poor and then good unlabelled documents teach it: first and second derivatives and the number of documents.
 Lessons = list[tuple[np.ndarray, np.ndarray, int]]
 
 
-def lessons(views: Views, teachers: list[Logistic], learners: list[Logistic], sure: float = 0.98) -> Lessons:
+@dataclass
+class Teacher:
+    """A view's classifier that calls documents poor up to the score ``low`` and good from ``high`` on."""
+
+    model: Logistic
+    low: float = -1.0
+    high: float = 2.0
+
+    @classmethod
+    def tested(cls, model: Logistic, view: np.ndarray, y: np.ndarray, sure: float = SURE) -> Teacher:
+        """Take the widest limits that keep to ``sure`` on labelled documents. One more error than found is allowed for."""
+        scores = model.score(view)
+        good, poor, at = np.sort(scores[y == 1]), np.sort(scores[y == 0]), np.unique(scores)
+        below = np.searchsorted(poor, at, "right") / len(poor), (np.searchsorted(good, at, "right") + 1) / (len(good) + 1)
+        above = 1 - np.searchsorted(good, at) / len(good), (len(poor) - np.searchsorted(poor, at) + 1) / (len(poor) + 1)
+        low, high = (at[right >= sure * (right + wrong)] for right, wrong in (below, above))
+        return cls(model, low.max(initial=-1.0), high.min(initial=2.0))
+
+    def labels(self, view: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which documents are surely poor, and which are surely good."""
+        scores = self.model.score(view)
+        return scores <= self.low, scores >= self.high
+
+
+def lessons(views: Views, teachers: list[Teacher], learners: list[Logistic]) -> Lessons:
     """What each view learns from the documents that the other one is sure of."""
-    scores = [teacher.score(view) for teacher, view in zip(teachers, views)]
-    out = []
-    for k in (0, 1):
-        other = scores[1 - k]
-        told = (other > sure) | (other < 1 - sure)
-        out.append((*learners[k].slopes(views[k][told], (other[told] > 0.5).astype(float)), int(told.sum())))
-    return out
+    told = [teacher.labels(view) for teacher, view in zip(teachers, views)]
+    return [
+        (*learners[k].slopes(views[k][chosen], np.full(chosen.sum(), label)), int(chosen.sum()))
+        for k in (0, 1)
+        for label, chosen in zip((0.0, 1.0), told[1 - k])
+    ]
 
 
-def co_train(labelled: Views, y: np.ndarray, unlabelled: Views | Callable[[list[Logistic], list[Logistic]], Lessons], rounds: int = ROUNDS) -> Judge:
+def co_train(labelled: Views, y: np.ndarray, unlabelled: Views | Callable[[list[Teacher], list[Logistic]], Lessons], rounds: int = ROUNDS) -> Judge:
     """Fit both views. A third of the labelled rows is kept for calibration.
 
     ``unlabelled`` are measures, or a function that gathers their lessons from wherever they are. Without labels of both kinds the
@@ -131,15 +174,19 @@ def co_train(labelled: Views, y: np.ndarray, unlabelled: Views | Callable[[list[
         return Judge([], None)
     gather = unlabelled if callable(unlabelled) else partial(lessons, unlabelled)
     x, known = [view[~calibration] for view in labelled], y[~calibration]
+    kept = [view[calibration] for view in labelled]
     views = [Logistic(view, known) for view in x]
     for _ in range(rounds):
-        teachers = [copy(view) for view in views]
+        teachers = [Teacher.tested(copy(model), view, y[calibration]) for model, view in zip(views, kept)]
         for _ in range(STEPS):
-            for view, own, (slope, curve, n) in zip(views, x, gather(teachers, views)):
-                weight = PSEUDO * len(known) / max(n, 1)
-                true_slope, true_curve = view.slopes(own, known)
-                view.step(true_slope + weight * slope, true_curve + weight * curve)
-    logits = np.column_stack([_logit(views[k].score(labelled[k][calibration])) for k in (0, 1)])
+            taught = gather(teachers, views)
+            for k, view in enumerate(views):
+                slope, curve = view.slopes(x[k], known)
+                for label, (more_slope, more_curve, n) in zip((0, 1), taught[2 * k : 2 * k + 2]):
+                    weight = PSEUDO * (known == label).sum() / max(n, 1)
+                    slope, curve = slope + weight * more_slope, curve + weight * more_curve
+                view.step(slope, curve)
+    logits = np.column_stack([_logit(model.score(view)) for model, view in zip(views, kept)])
     return Judge(views, Logistic(logits, y[calibration]))
 
 
@@ -157,10 +204,10 @@ def _measured(docs: DataFrame, text: str, tags: tuple[str, ...]) -> DataFrame:
 
 
 def _views(content: Iterable[bytes], context: Iterable[bytes], tags: tuple[str, ...]) -> Views:
-    return tuple(np.frombuffer(b"".join(c), "<f4").reshape(-1, w).astype(float) for c, w in ((content, 7), (context, 3 + SLOTS * len(tags))))
+    return tuple(np.frombuffer(b"".join(c), "<f4").reshape(-1, w).astype(float) for c, w in ((content, CONTENT), (context, 3 + SLOTS * len(tags))))
 
 
-def _gathered(measured: DataFrame, tags: tuple[str, ...], teachers: list[Logistic], learners: list[Logistic]) -> Lessons:
+def _gathered(measured: DataFrame, tags: tuple[str, ...], teachers: list[Teacher], learners: list[Logistic]) -> Lessons:
     """The lessons of all measured documents, summed up by the tasks."""
 
     def add(parts: Iterable[Lessons]) -> Lessons | None:
@@ -180,7 +227,7 @@ def _gathered(measured: DataFrame, tags: tuple[str, ...], teachers: list[Logisti
         yield from packed(add(pickle.loads(row) for b in batches for row in b.column(0).to_pylist()))
 
     sums = measured.select("content", "context").mapInArrow(teach, "sums binary").repartition(SUMS).mapInArrow(merge, "sums binary")
-    nothing = [(np.zeros(len(m.beta)), np.zeros((len(m.beta),) * 2), 0) for m in learners]
+    nothing = [(np.zeros(len(m.beta)), np.zeros((len(m.beta),) * 2), 0) for m in learners for _ in (0, 1)]
     return add([nothing, *(pickle.loads(row[0]) for row in sums.collect())])
 
 

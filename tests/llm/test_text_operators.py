@@ -278,8 +278,44 @@ def test_unlabelled_documents_teach_the_same_from_many_tasks(spark, docs):
     views = quality._views(rows["content"], rows["context"], tags)
     rng = np.random.default_rng(3)
     models = [quality.Logistic(view, rng.integers(0, 2, len(view)).astype(float), ridge=1e-4) for view in views]
-    want = quality.lessons(views, models, models)
-    found = quality._gathered(measured.repartition(5), tags, models, models)
+    teachers = [quality.Teacher(model, 0.4, 0.6) for model in models]
+    want = quality.lessons(views, teachers, models)
+    found = quality._gathered(measured.repartition(5), tags, teachers, models)
+    assert len(found) == len(want) == 4
     assert sum(n for *_, n in want) > 0
     for a, b in zip(found, want):
         assert np.allclose(a[0], b[0]) and np.allclose(a[1], b[1]) and a[2] == b[2]
+
+
+def test_measures_of_texts_match_plain_counting():
+    texts = ["Ab, ab. Ab!\n9 \u00e9", "", None, "x", "x x  X\n", ".", "\n"]
+    table = pa.table({"text": texts, "lang": ["en"] * len(texts)})
+    content, context = quality.measures(table, "text", ("lang",))
+    assert content.shape == (len(texts), quality.CONTENT) and np.isfinite(content).all() and np.isfinite(context).all()
+    for text, row, about in zip(texts, content, context):
+        data = (text or "").encode()
+        words = (text or "").lower().split()
+        size, count = max(len(data), 1), max(len(words), 1)
+        repeats = sum(a == b for a, b in zip(words, words[1:]))
+        want = [sum(65 <= c <= 90 for c in data), data.count(b"!"), data.count(b".") + data.count(b",")]
+        assert np.allclose(row[:4], [want[0] / size, want[1] / size, want[2] / count, len(set(words)) / count])
+        assert np.isclose(row[5], repeats / count) and np.isclose(about[1], np.log1p(data.count(b"\n")))
+        pairs = np.zeros((quality.KINDS,) * 2)
+        for a, b in zip(data, data[1:] + b" "):
+            pairs[quality._KINDS[a], quality._KINDS[b]] += 1
+        assert np.allclose(row[14 : 14 + quality.KINDS**2], np.log1p(100 * pairs.ravel() / size))
+        assert np.isclose((row[-quality.WORD_SLOTS :] ** 2).sum(), len(words) / count)
+
+
+def test_a_view_that_cannot_tell_documents_apart_teaches_nothing():
+    rng = np.random.default_rng(5)
+    y = (np.arange(600) % 8 > 0).astype(float)
+    clear, blind = (y + rng.normal(0, 0.1, 600))[:, None], rng.normal(0, 1, (600, 1))
+    sure, unsure = (quality.Teacher.tested(quality.Logistic(view, y), view, y) for view in (clear, blind))
+    poor, good = sure.labels(clear)
+    share = lambda chosen, label: (y[chosen] == label).sum() / (y == label).sum()
+    for chosen, right in ((poor, 0), (good, 1)):  # the share of right labels counts both kinds alike
+        assert share(chosen, right) > 0.7 and share(chosen, right) >= quality.SURE * (share(chosen, right) + share(chosen, 1 - right))
+    assert not any(labels.any() for labels in unsure.labels(blind))
+    judge = quality.co_train((clear[:300], blind[:300]), y[:300], (clear[300:], blind[300:]))
+    assert ((judge.score((clear, blind)) > 0.5) == (y == 1)).mean() > 0.99
