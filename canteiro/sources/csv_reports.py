@@ -3,8 +3,9 @@
 Extract pages do not always print their columns in the same order. Every file is read as
 raw positional cells, each file's header line is found (the first record of the file),
 and each row's cells are picked by the position of each column name in its own file's
-header. Only the list of distinct column names (a few dozen) reaches the driver, and each
-file's name positions are looked up once per file. A cheap text read of the first lines
+header. Only the list of distinct column names (a few dozen) is collected, and each
+file's name positions are looked up once per file. What is known of each file, a few hundred
+bytes, is broadcast, so the rows themselves are never shuffled. A cheap text read of the first lines
 sizes the CSV schema, since parsing cost grows with its width. No file at all is an error.
 """
 
@@ -62,7 +63,7 @@ def scan_csv_reports(
         # records carry consecutive ids from its first record, the header. The first id per
         # file is a map-side combined aggregate of longs; only header records are joined.
         firsts = rows.groupBy(F.col("_path").alias("_p")).agg(F.min("_seq").alias("_first"))
-        head = rows.join(firsts, (F.col("_path") == F.col("_p")) & (F.col("_seq") == F.col("_first")))
+        head = rows.join(F.broadcast(firsts), (F.col("_path") == F.col("_p")) & (F.col("_seq") == F.col("_first")))
         return head.select(
             "_path",
             "_first",
@@ -85,7 +86,7 @@ def scan_csv_reports(
     # each file's first line, found with a cheap text read (the lowest id in the split that starts
     # the file). A quoted line break can hide more cells; the pass then repeats with more.
     first_ids = lines.groupBy(F.col("_path").alias("_p")).agg(F.min("_seq").alias("_first"))
-    first_lines = lines.join(first_ids, (F.col("_path") == F.col("_p")) & (F.col("_seq") == F.col("_first")))
+    first_lines = lines.join(F.broadcast(first_ids), (F.col("_path") == F.col("_p")) & (F.col("_seq") == F.col("_first")))
     widest = first_lines.agg(F.max(F.size(F.split("value", re.escape(sep))))).first()[0] or 1
     cells_read, found = int(widest) + 16, []
     while not found or max(r.pos for r in found) >= cells_read - 16:
@@ -109,7 +110,7 @@ def scan_csv_reports(
     files = per_file(rows).select(
         "_path", "_first", F.array(*[F.array_position("_header", n).cast("int") for n in names]).alias("_idx")
     )
-    data = rows.join(files, "_path").where(F.col("_seq") > F.col("_first")).withColumn("_cells", cells(rows))
+    data = rows.join(F.broadcast(files), "_path").where(F.col("_seq") > F.col("_first")).withColumn("_cells", cells(rows))
     data = data.withColumn("row_no", (F.col("_seq") - F.col("_first")).cast("bigint"))
     picked = []
     for k, n in enumerate(names):

@@ -98,3 +98,19 @@ def test_csv_scan_reads_quoted_multiline_cells_and_ignores_unnamed_extras(spark,
         ("p1.csv", 2, "2", "x", None),
         ("p2.csv", 1, "3", "y", None),
     ]
+
+
+def test_csv_rows_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a;b\n1;2\n")
+    (tmp_path / "two.csv").write_text("b;a\n4;3\n")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for tables too large to be sent to all tasks
+    try:
+        df = scan_csv_reports(spark, str(tmp_path))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.a, r.b) for r in df.collect()) == [("1", "2"), ("3", "4")]
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
