@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -33,12 +34,15 @@ GROUP = 100_000
 
 
 class PartTokens:
-    """Token ids of the distinct word parts that a worker has seen."""
+    """Token ids of the distinct word parts that a worker has seen, in plain arrays in the order of their hashes."""
 
-    #: Parts kept before the table starts anew; bounds it to about 100 MB.
-    MOST = 1_000_000
+    #: Parts kept before the table starts anew; bounds it to about 20 MB.
+    MOST = 500_000
+    #: Parts tokenised at a time, as the tokenizer's own results are far larger than the ids.
+    BATCH = 2_000
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread takes memory of its own
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -46,33 +50,40 @@ class PartTokens:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)
+        self.starts = np.zeros(0, np.int64)
+        self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+
+    def learn(self, hashes: np.ndarray, parts: Iterator[str]) -> None:
+        """Add parts that are not known yet; ``hashes`` ascend."""
+        sizes, ids = [], [self.ids]
+        while raw := list(islice(parts, self.BATCH)):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(raw, add_special_tokens=False)]
+            sizes.extend(map(len, found))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        sizes = np.array(sizes, np.int64)
+        at = np.searchsorted(self.known, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.known = np.insert(self.known, at, hashes)
+        self.ids = np.concatenate(ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and where each text's begin."""
         hashes, first, at = hash_words(texts, parts=True)
         if len(self.known) > self.MOST:
             self.clear()
-        codes, distinct = pd.factorize(hashes)
-        place = np.array([self.known.get(h, -1) for h in distinct.tolist()], np.int64)
-        new = np.flatnonzero(place < 0)
+        distinct, seen, codes = np.unique(hashes, return_index=True, return_inverse=True)
+        new = np.flatnonzero(np.searchsorted(self.known, distinct) == np.searchsorted(self.known, distinct, "right"))
         if len(new):
             data, offsets = text_bytes(texts)
-            seen = np.zeros(len(distinct), np.int64)
-            seen[codes[::-1]] = np.arange(len(codes))[::-1]  # where each part comes first
-            seen = seen[new]
+            seen = seen[new]  # where each part comes first
             # A part ends where the next begins, or its text; white space behind it is dropped.
             ends = np.minimum(np.append(at, len(data))[seen + 1], offsets[np.searchsorted(first, seen, "right")])
-            raw = [data[a:b].tobytes().decode() for a, b in zip(at[seen].tolist(), ends.tolist())]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(raw, add_special_tokens=False)]
-            place[new] = len(self.known) + np.arange(len(new))
-            self.known.update(zip(distinct[new].tolist(), place[new].tolist()))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids])])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32)])
-        place = place[codes]
-        lengths = self.starts[place + 1] - self.starts[place]
+            self.learn(distinct[new], (data[a:b].tobytes().decode() for a, b in zip(at[seen].tolist(), ends.tolist())))
+        place = np.searchsorted(self.known, distinct)[codes]
+        lengths = self.sizes[place]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         taken = np.arange(ends[-1]) + np.repeat(self.starts[place] - ends[:-1], lengths)
         return self.ids[taken], ends[first]

@@ -3,6 +3,7 @@ credentials are made up for the tests."""
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -319,3 +320,19 @@ def test_a_view_that_cannot_tell_documents_apart_teaches_nothing():
     assert not any(labels.any() for labels in unsure.labels(blind))
     judge = quality.co_train((clear[:300], blind[:300]), y[:300], (clear[300:], blind[300:]))
     assert ((judge.score((clear, blind)) > 0.5) == (y == 1)).mean() > 0.99
+
+
+def test_known_parts_take_little_memory():
+    tokens = packing.PartTokens(packing.tokenizer_file())
+    # Numbered words made up for this test, so that every text brings new parts.
+    texts = [pa.array([" ".join("".join(chr(97 + int(d)) for d in str(n)) for n in range(lo, lo + 1000))]) for lo in range(10_000, 60_000, 1000)]
+    tokens.encode(texts[0])
+    tracemalloc.start()
+    try:
+        for text in texts[1:]:
+            tokens.encode(text)
+        assert tracemalloc.get_traced_memory()[0] < 80 * 49_000
+    finally:
+        tracemalloc.stop()
+    again, _ = tokens.encode(texts[0])
+    assert again.tolist() == tokens.tokenizer.encode(texts[0][0].as_py(), add_special_tokens=False).ids
