op13_hard_negatives: take each anchor through a block once, with exact scores

Symptom: Mining hard negatives used 2,135 task seconds per input GB, 1,377 of them Python CPU, nearly all in the tree search.
Evidence: Each anchor was searched once per positive with the same vector, and every tree bound took an arc cosine and two cosines; most leaves held one row, whose bound was then worked out twice.
Fix: An anchor now meets a block once with the windows of all its positives. Labels have tree roots of their own, the best rows met so far rule out nodes early, and single rows are scored exactly by one matrix product.
Effect: at 0.6 GB of input CPU 218 -> 185 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 102 MB; at 6 GB of input CPU 7666 -> 778 s, shuffle 2.40 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 249 -> 31 s, peak JVM execution memory of a task 195 -> 207 MB; with hot keys, at 0.6 GB of input CPU 206 -> 142 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,14 +4,15 @@ Candidates lie in blocks, and each block is searched through a cover tree. All v
 component that brings them to the same length, so the highest inner product belongs to the smallest angle. A
 node of the tree is a vector with the widest angle to any row below it, which bounds the scores of all of them from above
 and below. Level by level, nodes outside an anchor's window of scores are skipped with all that lies
-below them. The leaves that remain are visited best first, and their rows are scored exactly, until no leaf can
-hold a better one.
+below them. So are nodes that cannot hold a better row than the best ones met so far. The rows that remain are scored exactly.
 
-The first search finds the positives, the second looks between a share of each positive's score and the score itself.
+The first search finds the positives, the second looks between a share of each positive's score and the score itself. An
+anchor goes through a block once, with the windows of all its positives.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,10 @@ from canteiro.sources.tables import read_table
 BLOCK = (4096, 65_536)
 #: Anchors that meet a block at a time.
 SIDE = 4096
-LEAF = 32
+#: Scores that are held at a time.
+CELLS = 2**19
+#: Nodes of so many rows or fewer are not divided further, but into single rows.
+FEW = 32
 #: Each level of the tree covers this share of the angle of the one above.
 SHRINK = 0.7
 #: Allowance for rounding in angles.
@@ -34,81 +38,84 @@ SLACK = 1e-6
 
 
 class CoverTree:
-    """A cover tree over rows of equal length. Levels run from the root down.
+    """A cover tree over rows of equal length. Levels run from the roots down.
 
-    ``levels`` holds, for each level, the nodes' centres (row numbers), the widest angle to a row below each, and their parents'
-    places in the level above. ``leaves`` holds the leaves' centres, angles, parents (on the last level), and rows.
+    ``levels`` holds, for each level, the nodes' centres (row numbers), the widest angle to a row below each, their parents'
+    places in the level above, and whether each is a single row. Every row ends as one. The tree has a root for each of the ``groups`` of
+    rows that it is given.
     """
 
-    def __init__(self, unit: np.ndarray, leaf: int = LEAF):
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        groups, centres, parents = [np.arange(len(unit))], [0], [0]
-        radius = np.pi
-        done: list[tuple[int, float, int, int, np.ndarray]] = []  # centre, angle, level, parent, rows
-        while groups:
-            angles = [self._widest(unit, c, rows) for c, rows in zip(centres, groups)]
-            self.levels.append((np.array(centres), np.array(angles), np.array(parents)))
-            radius = min(radius, max(angles)) * SHRINK
-            next_groups, next_centres, next_parents = [], [], []
-            for at, (rows, angle) in enumerate(zip(groups, angles)):
-                if len(rows) <= leaf or angle < 1e-7:  # few rows, or equal ones
-                    for lo in range(0, len(rows), leaf):
-                        part = rows[lo : lo + leaf]
-                        done.append((part[0], self._widest(unit, part[0], part), len(self.levels) - 1, at, part))
+    def __init__(self, unit: np.ndarray, groups: list[np.ndarray]):
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
+        nodes, radius = [(rows, self._widest(unit[rows] @ unit[rows[0]]), at) for at, rows in enumerate(groups)], np.pi
+        while nodes:
+            single = np.array([len(rows) == 1 for rows, _, _ in nodes])
+            self.levels.append((np.array([n[0][0] for n in nodes]), np.array([n[1] for n in nodes]), np.array([n[2] for n in nodes]), single))
+            radius = min(radius, max(angle for _, angle, _ in nodes)) * SHRINK
+            above, nodes = nodes, []
+            for at in np.flatnonzero(~single):
+                rows, angle, _ = above[at]
+                if len(rows) <= FEW or angle < 1e-7:  # few rows, or equal ones
+                    nodes += [(rows[i : i + 1], 0.0, at) for i in range(len(rows))]
                     continue
+                x = unit[rows]
                 while len(rows):
-                    near = unit[rows] @ unit[rows[0]] >= np.cos(radius)
+                    cosines = x @ x[0]
+                    near = cosines >= np.cos(radius)
                     near[0] = True
-                    next_groups.append(rows[near])
-                    next_centres.append(rows[0])
-                    next_parents.append(at)
-                    rows = rows[~near]
-            groups, centres, parents = next_groups, next_centres, next_parents
-        self.leaf_centres = np.array([d[0] for d in done])
-        self.leaf_angles = np.array([d[1] for d in done])
-        self.leaf_parents = [(d[2], d[3]) for d in done]
-        self.rows = np.full((len(done), leaf), -1)
-        for i, d in enumerate(done):
-            self.rows[i, : len(d[4])] = d[4]
+                    nodes.append((rows[near], self._widest(cosines[near]), at))
+                    rows, x = rows[~near], x[~near]
 
     @staticmethod
-    def _widest(unit: np.ndarray, centre: int, rows: np.ndarray) -> float:
-        return float(np.arccos(np.clip((unit[rows] @ unit[centre]).min(), -1, 1)))
-
-    def reachable(self, unit: np.ndarray, queries: np.ndarray, length: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """For each query and leaf, the highest score that the leaf may hold, -inf if none within the window.
-
-        ``length`` is the product of a query's length and the rows' common one.
+    def _widest(cosines: np.ndarray) -> float:
+        return float(np.arccos(min(max(cosines.min(), -1), 1)))
+
+    def search(
+        self, x: np.ndarray, queries: np.ndarray, length: np.ndarray, windows: tuple[np.ndarray, np.ndarray, np.ndarray], k: int,
+        roots: np.ndarray, counts: Callable[[np.ndarray], np.ndarray],
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Queries, rows and scores of all rows that can be among the ``k`` best within some window of a query.
+
+        ``length`` is the product of a query's length and the rows' common one. ``windows`` has the lowest start of each query's windows and
+        the lowest and the highest of their ends. ``roots`` tells which roots are open to each query, ``counts`` which of some
+        rows count for each.
         """
-
-        def bounds(centres: np.ndarray, widest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            angle = np.arccos(np.clip(queries @ unit[centres].T, -1, 1))
-            best = length[:, None] * np.cos(np.maximum(angle - widest - SLACK, 0))
-            worst = length[:, None] * np.cos(np.minimum(angle + widest + SLACK, np.pi))
-            slack = SLACK * length[:, None] + SLACK
-            return best + slack, (best + slack >= low[:, None]) & (worst - slack <= high[:, None])
-
-        open_ = []
-        for depth, (centres, widest, parents) in enumerate(self.levels):
-            inside = open_[-1][:, parents] if depth else np.ones((len(queries), 1), bool)
-            some = np.flatnonzero(inside.any(axis=0))  # the others' parents are out for all queries
-            if len(some):
-                inside[:, some] &= bounds(centres[some], widest[some])[1]
-            open_.append(inside)
-        above = np.column_stack([open_[level][:, at] for level, at in self.leaf_parents])
-        best, inside = bounds(self.leaf_centres, self.leaf_angles)
-        return np.where(above & inside, best, -np.inf)
+        low, end, high = (w[:, None] for w in windows)
+        length = length[:, None]
+        inside, found = roots, []
+        for centres, widest, parents, single in self.levels:
+            some = np.flatnonzero(inside.any(axis=0)[parents])  # the others' parents are out for all queries
+            centres, widest, single, inside = centres[some], widest[some], single[some], inside[:, parents[some]]
+            scores = queries @ x[centres].T
+            valid = inside & counts(centres)
+            if len(some) >= k:
+                # Each window that starts below the k-th best of these rows holds all k of them.
+                low = np.maximum(low, np.partition(np.where(valid & (scores <= end), scores, -(2**62)), -k, axis=1)[:, [-k]])
+            i, j = np.nonzero(valid & single & (scores >= low) & (scores <= high))
+            found.append((i, centres[j], scores[i, j]))
+            # cos(a - w) and cos(a + w) from the cosines and sines of both, as angles themselves take longer.
+            cosine = np.clip(scores[:, ~single] / np.maximum(length, 1e-9), -1, 1)
+            wide = np.minimum(widest[~single] + SLACK, np.pi)
+            along, across = cosine * np.cos(wide), np.sqrt(1 - cosine**2) * np.sin(wide)
+            best = np.where(cosine >= np.cos(wide), 1, along + across)
+            worst = np.where(cosine <= -np.cos(wide), -1, along - across)
+            slack = SLACK * length + SLACK
+            below = np.zeros((len(queries), len(parents)), bool)
+            below[:, some[~single]] = inside[:, ~single] & (length * best + slack >= low) & (length * worst - slack <= high)
+            inside = below
+        query, row, score = map(np.concatenate, zip(*found))
+        left = score >= low[query, 0]
+        return query[left], row[left], score[left]
 
 
 def best_in_windows(queries: pd.DataFrame, rows: pd.DataFrame, k: int, same: bool) -> pd.DataFrame:
-    """The ``k`` best rows of one block for each query within its window of scores.
+    """The ``k`` best rows of one block within each window of scores of each query.
 
-    Queries have ``query``, ``row``, ``label``, ``x``, ``low`` and ``high``; rows have ``row``, ``id``, ``label`` and ``x``. With ``same``,
-    only other rows of the query's label count, else only rows of other labels. Ties go to the smaller id.
+    Queries have ``row``, ``label``, ``x``, and ``low`` and ``high``, lists with an entry for each window; rows have ``row``, ``id``, ``label`` and ``x``.
+    With ``same``, only other rows of the query's label count, else only rows of other labels. Ties go to the smaller id.
     """
-    none = pd.DataFrame({c: np.zeros(0, np.int64) for c in ("query", "row", "id", "label", "score")})
     if not len(queries) or not len(rows):
-        return none
+        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("query", "window", "row", "id", "score")})
     width = max(max(map(len, queries["x"])), max(map(len, rows["x"])), 1)
 
     def matrix(vectors: pd.Series) -> np.ndarray:
@@ -123,67 +130,65 @@ def best_in_windows(queries: pd.DataFrame, rows: pd.DataFrame, k: int, same: boo
     _, group = np.unique(np.column_stack([x, rows["label"]]), axis=0, return_inverse=True)
     few = pd.Series(group.ravel()).groupby(group.ravel()).cumcount().to_numpy() <= k
     rows, x = rows[few].reset_index(drop=True), x[few]
+    queries = queries.sort_values("label", ignore_index=True)  # so that queries searched together share their roots
     q = matrix(queries["x"])
     size = np.sqrt((x.astype(float) ** 2).sum(axis=1))
     longest = max(size.max(), 1e-9)
     unit = np.column_stack([x, np.sqrt(np.maximum(longest**2 - size**2, 0))]) / longest
     unit /= np.sqrt((unit**2).sum(axis=1))[:, None]
-    tree = CoverTree(unit)
     exact = float(np.abs(x).max(initial=0)) * float(np.abs(q).max(initial=0)) * width < 2**53
     if exact:  # sums of whole floating-point numbers are exact up to here
         x, q = x.astype(float), q.astype(float)
+    length = np.sqrt((q.astype(float) ** 2).sum(axis=1)) * longest
     label, asked, ids = rows["label"].to_numpy(), queries["label"].to_numpy(), rows["id"].to_numpy()
     place, own = rows["row"].to_numpy(), queries["row"].to_numpy()
-    low, high = queries["low"].to_numpy(), queries["high"].to_numpy()
+    # A root for each label spares a query all rows whose label does not count. Labels of few rows share one.
+    by_label = rows.groupby("label")["label"]
+    root = np.where(by_label.transform("size") > FEW, by_label.ngroup(), -1)
+    groups = list(pd.Series(root).groupby(root).indices.values())
+    tree = CoverTree(unit, groups)
+    firsts = np.array([g[0] for g in groups])
+    windows = pd.DataFrame({"query": np.repeat(np.arange(len(q)), queries["low"].map(len)), "low": np.concatenate(queries["low"]), "high": np.concatenate(queries["high"])})
+    windows["window"] = windows.groupby("query").cumcount()
+    by_query = windows.groupby("query")
+    outer = by_query["low"].min().to_numpy(), by_query["high"].min().to_numpy(), by_query["high"].max().to_numpy()
     found = []
-    for lo in range(0, len(q), 512):
-        part = np.arange(lo, min(lo + 512, len(q)))
-        length = np.sqrt((q[part].astype(float) ** 2).sum(axis=1))
-        directions = np.column_stack([q[part], np.zeros(len(part))]) / np.maximum(length, 1e-9)[:, None]
-        bound = tree.reachable(unit, directions, length * longest, low[part], high[part])
-        order = np.argsort(-bound, axis=1, kind="stable")
-        top = np.full((len(part), k), np.iinfo(np.int64).min)  # best scores so far, ascending
-        at, step = np.arange(len(part)), 0
-        while len(at) and step < bound.shape[1]:
-            leaf = order[at, step]
-            # Equal scores may still win by their ids, so only leaves below the k-th best are left out.
-            worth = (bound[at, leaf] > -np.inf) & (bound[at, leaf] >= top[at, 0])
-            at, leaf = at[worth], leaf[worth]
-            if not len(at):
-                break
-            members = tree.rows[leaf]
-            scores = np.einsum("qd,qrd->qr", q[part[at]], x[members]).astype(np.int64)
-            fits = (members >= 0) & (scores >= low[part[at], None]) & (scores <= high[part[at], None])
-            alike = label[members] == asked[part[at], None]
-            fits &= alike & (place[members] != own[part[at], None]) if same else ~alike
-            i, j = np.nonzero(fits)
-            found.append(pd.DataFrame({"query": part[at[i]], "place": members[i, j], "score": scores[i, j]}))
-            top[at] = np.sort(np.column_stack([top[at], np.where(fits, scores, np.iinfo(np.int64).min)]), axis=1)[:, -k:]
-            step += 1
-    hits = pd.concat(found) if found else pd.DataFrame({"query": [], "place": [], "score": []}).astype(np.int64)
-    hits = hits.sort_values(["query", "score", "place"], ascending=[True, False, True])  # rows are in order of their ids
-    hits = hits[hits.groupby("query").cumcount() < k]
-    where = hits["place"].to_numpy(np.int64)
+    step = max(CELLS // len(x), 1)
+    for lo in range(0, len(q), step):
+        part = slice(lo, lo + step)
+
+        def counts(some: np.ndarray) -> np.ndarray:
+            alike = label[some] == asked[part, None]
+            return alike & (place[some] != own[part, None]) if same else ~alike
+
+        query, row, score = tree.search(
+            x, q[part], length[part], tuple(w[part] for w in outer), k, (root[firsts] < 0) | ((label[firsts] == asked[part, None]) == same), counts
+        )
+        hits = pd.DataFrame({"query": query + lo, "place": row, "score": score}).merge(windows, on="query")
+        hits = hits[(hits["score"] >= hits["low"]) & (hits["score"] <= hits["high"])]
+        hits = hits.sort_values(["query", "window", "score", "place"], ascending=[True, True, False, True])  # rows are in order of their ids
+        found.append(hits[hits.groupby(["query", "window"]).cumcount() < k])
+    hits = pd.concat(found)
     return pd.DataFrame(
-        {"query": queries["query"].to_numpy()[hits["query"].to_numpy(np.int64)], "row": place[where], "id": ids[where], "label": label[where], "score": hits["score"].to_numpy(np.int64)}
+        {"query": own[hits["query"]], "window": hits["window"].to_numpy(), "row": place[hits["place"]], "id": ids[hits["place"]], "score": hits["score"].to_numpy(np.int64)}
     )
 
 
 def _search(queries: DataFrame, rows: DataFrame, k: int, same: bool) -> DataFrame:
-    """``query``, ``row``, ``id``, ``score`` and ``rank`` of the ``k`` best rows for each query."""
+    """``query``, ``window``, ``row``, ``id``, ``score`` and ``rank`` of the ``k`` best rows within each window of each query."""
     n = rows.count()
     size = min(max(BLOCK[0], n // 64), BLOCK[1])
     blocks, sides = max(1, -(-n // size)), max(1, -(-queries.count() // SIDE))
 
-    def spread(frame: DataFrame, key: str, own: str, n: int, other: str, m: int) -> DataFrame:
-        return frame.withColumns({own: F.pmod(F.xxhash64(key), F.lit(n)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))})
+    def spread(frame: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
+        return frame.withColumns({own: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))})
 
-    left = spread(queries, "query", "side", sides, "block", blocks).groupBy("side", "block")
-    right = spread(rows, "row", "block", blocks, "side", sides).groupBy("side", "block")
+    left = spread(queries, "side", sides, "block", blocks).groupBy("side", "block")
+    right = spread(rows, "block", blocks, "side", sides).groupBy("side", "block")
     found = left.cogroup(right).applyInPandas(
-        lambda q, r: best_in_windows(q, r, k, same), "query bigint, row bigint, id bigint, label bigint, score bigint"
+        lambda q, r: best_in_windows(q, r, k, same), "query bigint, window bigint, row bigint, id bigint, score bigint"
     )
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "id", "row")
+    best = Window.partitionBy("query", "window").orderBy(F.desc("score"), "id", "row")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
@@ -208,21 +213,22 @@ def hard_negatives(
     candidates = whole_rows.select("row", "id", "label", "x")
     # New names, since grouping two frames together needs columns of their own.
     anchors = whole_rows.where("anchor").select("row", "id", "label", "x").toDF("row", "id", "label", "x")
-    any_score = {"low": F.lit(-(2**62)), "high": F.lit(2**62)}
-    near = saved(_search(anchors.withColumn("query", F.col("row")).withColumns(any_score), candidates, positives, True))
-    pairs = saved(
-        near.where("score >= 0")
+    any_score = {"low": F.array(F.lit(-(2**62))), "high": F.array(F.lit(2**62))}
+    near = saved(
+        _search(anchors.withColumns(any_score), candidates, positives, True)
+        .where("score >= 0")
         .select(F.col("query").alias("row"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score"), "rank")
-        .join(anchors.withColumnRenamed("id", "anchor_id"), "row")
-        .withColumn("query", F.monotonically_increasing_id())
     )
     # The least whole number with least * positive <= 100 * low, without a product that could overflow.
     low = F.expr(f"{least} * (positive_score div 100) + ({least} * (positive_score % 100) + 99) div 100")
-    windows = pairs.select("query", "row", "label", "x", low.alias("low"), F.col("positive_score").alias("high"))
-    found = _search(windows, candidates, negatives, False).select("query", "rank", F.col("id").alias("negative_id"), F.col("score").alias("negative_score"))
-    return pairs.drop("rank").join(found, "query").select(
-        "anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), "negative_id", "positive_score", "negative_score"
+    # An anchor meets each block once, with the windows of all its positives.
+    windows = near.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("rank", low.alias("low"), F.col("positive_score").alias("high")))).alias("w"))
+    asked = anchors.join(windows, "row").select("row", "label", "x", F.col("w.low").alias("low"), F.col("w.high").alias("high"))
+    found = _search(saved(asked), candidates, negatives, False).select(
+        F.col("query").alias("row"), (F.col("window") + 1).alias("of"), F.col("rank").cast("int").alias("rank"), F.col("id").alias("negative_id"), F.col("score").alias("negative_score")
     )
+    pairs = near.withColumnRenamed("rank", "of").join(anchors.select("row", F.col("id").alias("anchor_id")), "row")
+    return pairs.join(found, ["row", "of"]).select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
 def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:

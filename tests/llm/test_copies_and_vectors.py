@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,50 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch, scale):
             want |= {(a, i, k + 1, n, -p, -s) for k, (s, n) in enumerate(fits[:5])}
     found = hard_negatives.hard_negatives(rows, F.col("vec_id") % 20 == 0, F.col("label")).collect()
     assert want and {tuple(r) for r in found} == want and len(found) == len(want)
+
+
+def test_hard_negatives_count_repeated_rows_each_time(spark):
+    given = [(i % 30 if i % 13 else None, v, i % 4 if i % 11 else None) for i, v in enumerate(vectors(150, 5))]
+    rows = spark.createDataFrame(given, "vec_id long, embedding array<double>, label int").coalesce(1)
+    x = [(i, np.floor(256 * np.array(v)).astype(int), n) for i, v, n in given if i is not None and n is not None]
+    want = []
+    for a, (i, v, n) in enumerate(x):
+        if i % 10 == 0:
+            scores = sorted((-int(v @ w), j, b) for b, (j, w, _) in enumerate(x) if b != a)
+            for p, j, _ in [s for s in scores if x[s[2]][2] == n][:5]:
+                fits = [s for s in scores if x[s[2]][2] != n and 80 * -p <= 100 * -s[0] <= 100 * -p]
+                want += [(i, j, k + 1, m, -p, -s) for k, (s, m, _) in enumerate(fits[:5])]
+    found = hard_negatives.hard_negatives(rows, F.col("vec_id") % 10 == 0, F.col("label")).collect()
+    assert want and sorted(map(tuple, found)) == sorted(want)
+
+
+@pytest.mark.parametrize("labels", [3, 200])  # labels with a root of their own, and labels that share one
+def test_one_search_serves_all_windows_of_an_anchor(labels):
+    rng = np.random.default_rng(4)
+    x = np.repeat(rng.integers(-90, 90, (20, 8)), 20, axis=0) + rng.integers(-9, 9, (400, 8))
+    rows = pd.DataFrame({"row": np.arange(400), "id": np.arange(400) // 2, "label": rng.integers(0, labels, 400), "x": list(x)})
+    queries = rows[::40].drop(columns="id")
+    queries["low"], queries["high"] = [[[0, 9000, -(2**62)]] * 10, [[9000, 20_000, 2**62]] * 10]
+    for same in (True, False):
+        want = set()
+        for q in queries.itertuples():
+            for w, (low, high) in enumerate(zip(q.low, q.high)):
+                fits = [r for r in rows.itertuples() if r.row != q.row and (r.label == q.label) == same and low <= q.x @ r.x <= high]
+                want |= {(q.row, w, r.row, r.id, q.x @ r.x) for r in sorted(fits, key=lambda r: (-(q.x @ r.x), r.id, r.row))[:4]}
+        found = hard_negatives.best_in_windows(queries, rows, 4, same)
+        assert want and set(found.itertuples(index=False, name=None)) == want and len(found) == len(want)
+
+
+def test_cover_tree_leaves_out_far_groups():
+    rng = np.random.default_rng(6)
+    x = np.repeat(np.eye(20), 100, axis=0) + rng.normal(scale=0.02, size=(2000, 20))
+    x /= np.sqrt((x**2).sum(axis=1))[:, None]
+    tree, met = hard_negatives.CoverTree(x, [np.arange(2000)]), []
+
+    def counts(rows):
+        met.extend(rows)
+        return np.ones((1, len(rows)), bool)
+
+    anything = np.array([-(2**62)]), np.array([2**62]), np.array([2**62])
+    _, row, _ = tree.search(x * 1000, x[:1] * 1000, np.array([1e6]), anything, 1, np.ones((1, 1), bool), counts)
+    assert list(row) == [0] and len(met) < 500
