@@ -2,7 +2,9 @@
 credentials are made up for the tests."""
 
 import itertools
+import math
 import random
+import re
 import tracemalloc
 
 import numpy as np
@@ -107,6 +109,36 @@ def test_revealing_words_are_found_far_from_the_value_and_without_it(spark, tmp_
     assert clean[8] == "<private>, asked <private> and <private> again"
 
 
+def test_revealing_words_match_plain_counts_from_few_whole_texts(spark, monkeypatch):
+    rng, whole_texts, possible = random.Random(8), [], disclosure._possible_pairs
+
+    def counted(some, *rest):
+        whole_texts.append(some.count())
+        return possible(some, *rest)
+
+    monkeypatch.setattr(disclosure, "_possible_pairs", counted)
+    names = ["zorro", "batman", "robin"]
+    texts = [f"{prose(8, i)} {names[i % 3]} {i} user{i % 3}@example.org" for i in range(24)]  # made-up addresses
+    texts += [f"{prose(8, i)} {rng.choice(['often', 'robin', 'none'])} {'batman' if i % 90 == 0 else ''}" for i in range(100, 500)]
+    texts += [None, None, "", texts[0], texts[30], texts[30]]
+    documents = {t: set(re.findall(r"[^\W\d_]{4,}", re.sub(r"\S+@\S+", " ", t).lower())) for t in {t or "" for t in texts}}
+    want = set()
+    for value in (f"user{i}@example.org" for i in range(3)):
+        held = [t for t in documents if value in t]
+        for word in set().union(*(documents[t] for t in held)):
+            together = sum(word in documents[t] for t in held)
+            p = together / sum(word in words for words in documents.values())
+            if together >= 5 and 1 - math.log(p) / math.log(len(held) / len(documents)) >= 0.8:
+                want.add(word)
+    docs = spark.createDataFrame([(i % 400, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(3)
+    rows = disclosure.scan_personal_data(docs, threshold=0.8).collect()
+    assert {"zorro", "batman"} <= want and "robin" not in want
+    for r in rows:
+        found = {s.value for s in r.found or [] if s.kind == disclosure.BASE_KINDS}
+        assert found == documents[r.text or ""] & want, r.text
+    assert len(rows) == len(texts) and whole_texts[0] < 100
+
+
 def test_urls_take_the_longest_rule(spark):
     urls = ["http://a.Example.org/es/1?x", "https://example.org/fr", "http://community/", "nothing", None, "http://x.com/de/", "http://org"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string").coalesce(1)
