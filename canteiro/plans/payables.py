payables_mart: drop columns the fact does not show before dropping repeats

Symptom: Building the payables fact wrote 114 MB and read 211 MB of shuffle data for 0.02 GB of tables.
Evidence: Dropping repeated instalments carried every text column of the extract in one struct, which Spark cannot prune: 97 MB written, then read twice, for the fact and for the supplier totals.
Fix: When the caller names the columns it wants, rows are parsed first and only those typed values go through the dedupe shuffle. Repeats are still told by the key as printed. The full fact, written with an output folder, is built as before.
Effect: at 1 GB of input CPU 430 -> 303 s, shuffle 1.22 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.08 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 243 -> 145 MB; at 6 GB of input CPU 1024 -> 643 s, shuffle 7.43 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.47 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 426 -> 356 s, shuffle 1.22 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.08 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 243 -> 145 MB.

@@ -18,7 +18,7 @@ from canteiro.functions.bands import assign_band
 from canteiro.functions.dates import br_date, days_between, is_weekend, next_monday_if_weekend
 from canteiro.functions.numbers import br_decimal, to_long
 from canteiro.functions.text import clean_text, truthy, upper_clean
-from canteiro.operators.ordering import dense_ids, first_per_key
+from canteiro.operators.ordering import SOURCE_ORDER, dense_ids, first_per_key
 from canteiro.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 6, 16)
@@ -68,9 +68,9 @@ def read_payables(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "payable_lines")
 
 
-def dedupe_instalments(raw: DataFrame) -> DataFrame:
+def dedupe_instalments(raw: DataFrame, key=INSTALMENT_KEY) -> DataFrame:
     """First row per instalment key in source order; null key parts compare equal."""
-    return first_per_key(raw, INSTALMENT_KEY)
+    return first_per_key(raw, key)
 
 
 def drop_excluded_documents(df: DataFrame, excluded=EXCLUDED_DOCUMENTS) -> DataFrame:
@@ -254,20 +254,32 @@ INSTALMENT_SOURCE_COLUMNS = [
 ]
 
 
-def clean_instalments(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Deduplicated, filtered, typed, flagged and banded instalments."""
-    raw = raw.select(*[c for c in INSTALMENT_SOURCE_COLUMNS if c in raw.columns])
-    df = drop_excluded_documents(dedupe_instalments(raw))
-    return with_bands(with_flags(typed(df), as_of))
-
+def clean_instalments(raw: DataFrame, as_of=DEFAULT_AS_OF, columns=None) -> DataFrame:
+    """Deduplicated, filtered, typed, flagged and banded instalments, with only ``columns`` if given.
 
-def payables_tables(raw: DataFrame, as_of=DEFAULT_AS_OF, creditors: DataFrame | None = None) -> dict[str, DataFrame]:
+    Given columns are parsed before repeats are dropped, so the dedupe shuffle carries their
+    typed values instead of every text of the extract.
+    """
+    raw = raw.select(*[c for c in INSTALMENT_SOURCE_COLUMNS if c in raw.columns])
+    if columns is None:
+        df = drop_excluded_documents(dedupe_instalments(raw))
+        return with_bands(with_flags(typed(df), as_of))
+    # Repeats are told by the key as printed: titles '012' and '12' are two instalments.
+    printed = {f"_{k}": F.col(k) for k in ("cod_empresa", "cod_credor", "titulo")}
+    key = [f"_{k}" if f"_{k}" in printed else k for k in INSTALMENT_KEY]
+    df = with_bands(with_flags(typed(drop_excluded_documents(raw).withColumns(printed)), as_of))
+    return dedupe_instalments(df.select(*dict.fromkeys([*key, *SOURCE_ORDER, *columns])), key).select(*columns)
+
+
+def payables_tables(
+    raw: DataFrame, as_of=DEFAULT_AS_OF, creditors: DataFrame | None = None, columns=None
+) -> dict[str, DataFrame]:
     """Every table of the payables job: the fact and its dimensions.
 
     ``creditors`` is the creditor dimension to resolve ids against (built from ``raw``
-    when not given).
+    when not given). ``columns`` are the instalment columns that the fact needs, all by default.
     """
-    fact = payment_details(clean_instalments(raw, as_of))
+    fact = payment_details(clean_instalments(raw, as_of, columns))
     if creditors is None:
         creditors = creditor_dimension_from(raw)
     # Creditor ids and supplier totals are both one row per creditor: they are joined to
@@ -317,7 +329,8 @@ def payables_mart(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_d
     prints the orphan-key audit of the fact's creditor ids (never fails the run)."""
     raw = read_payables(spark, base_dir)
     if not out_dir:
-        return payables_tables(raw, as_of)["fato_consulta_parcela"].select(*PAYABLES_FACT_COLUMNS)
+        own = [c for c in PAYABLES_FACT_COLUMNS if c not in ("id_credor", "saldo_fornecedor")]
+        return payables_tables(raw, as_of, columns=own)["fato_consulta_parcela"].select(*PAYABLES_FACT_COLUMNS)
     from canteiro.operators.quality import orphan_keys
     from canteiro.sources.sinks import write_tables
 

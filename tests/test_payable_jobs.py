@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from canteiro.plans import access, access_review, job_costing, payable_history, services
+from canteiro.plans import access, access_review, job_costing, payable_history, payables, services
 from canteiro.sources.sinks import publish, published
 from tests.tables import land
 
@@ -50,6 +50,30 @@ def test_cost_accounts_by_site_and_document(spark, tmp_path):
     assert {r.chave_conta_cc for r in job_costing.cost_account_keys(spark, folder).collect()} == {w[0] for w in want}
 
 
+def test_payables_fact_reads_only_its_columns_and_keeps_the_first_repeat(spark, tmp_path):
+    rows = [
+        due("b", 1, "G", "12", open_="9,00"), due("a", 2, "G", "12", open_="2,00"), due("a", 1, "G", "12", open_="1,00"), due("a", 1, "G", "12", open_="1,00"),
+        due("a", 3, "G", "012", open_="4,00", status=" vencida"), due("a", 4, "G", "12", document="PCT"), due("a", 5, "G", "12", creditor=None, open_=None),
+        due("a", 6, "G", "12", creditor=None, open_="8,00"), due("a", 7, None, "x", document=None, creditor="07", day="junk"),
+    ]
+    others = " valor_liquido credor cnpj_cpf nn_documento origem forma_de_pagamento"
+    folder = land(spark, tmp_path, payable_lines=(PAYABLES + others, [(*r, "R$ 1.000,50", "A", "1", "9", "o", "f") for r in rows]))
+    fact = payables.payables_mart(spark, folder)
+    assert fact.columns == payables.PAYABLES_FACT_COLUMNS
+    picked = fact.select("grupo", "documento", "titulo", "cod_credor", "id_credor", "data_vencimento", "valor_liquido", "saldo_em_aberto", "flag_vencida", "saldo_fornecedor")
+    day, net = dt.date(2025, 7, 10), D("1000.50")
+    assert found(picked) == sorted(
+        [
+            ("G", "NF", 12, 7, 2, day, net, D("1.00"), False, D("105.00")), ("G", "NF", 12, 7, 2, day, net, D("4.00"), True, D("105.00")),
+            ("G", "NF", 12, None, 1, day, net, None, False, D("0.00")), (None, None, None, 7, 2, None, net, D("100.00"), False, D("105.00")),
+        ],
+        key=str,
+    )
+    scans = fact._jdf.queryExecution().sparkPlan().collectLeaves()
+    read = " ".join(scans.apply(i).output().mkString(" ") for i in range(scans.size()))
+    assert "valor_liquido" in read and "nn_documento" not in read and "forma_de_pagamento" not in read
+
+
 def test_history_opens_a_row_per_change(spark, tmp_path):
     days = {
         "x": [due("x", 1, "a", "1", status="OLD")],
